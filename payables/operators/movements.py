@@ -251,3 +251,35 @@ def payment_movements(t: Tables, p: Params, companies: DataFrame | None = None)
         F.lit(None).cast("int").alias("installment_no"),
         _reporting_amount(p.currency).alias("amount"),
     )
+
+
+def amount_context(t: Tables, company_id: int | None = None) -> DataFrame:
+    """Currencies and exchange-difference type per company, without the country.
+
+    Valuing a charge needs only the company's currencies and configured
+    exchange-difference type (0 when it has none), so this skips the city
+    and department lookups that the full reporting context requires.
+    """
+    companies = t.companies
+    if company_id is not None:
+        companies = companies.where(F.col("company_id") == F.lit(company_id))
+    return companies.join(F.broadcast(t.ap_config), "company_id", "left").select(
+        "company_id",
+        "local_currency_id",
+        "foreign_currency_id",
+        F.coalesce("fx_doc_type_id", F.lit(0).cast("bigint")).alias("fx_doc_type_id"),
+    )
+
+
+def valued_installments(t: Tables, company_id: int | None = None, gated: bool = True) -> DataFrame:
+    """Every installment of a company's charges (any date), valued both ways.
+
+    Returns the charge columns with ``amount_local`` and ``amount_foreign``;
+    with ``gated`` the exchange-difference gate is applied.
+    """
+    charges = t.charges
+    if company_id is not None:
+        charges = charges.where(F.col("company_id") == F.lit(company_id))
+    rows = charges.join(F.broadcast(amount_context(t, company_id)), "company_id").join(t.installments, "charge_id")
+    rows = charge_amounts(rows)
+    return fx_difference_gate(rows) if gated else rows

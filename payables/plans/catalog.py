@@ -102,3 +102,224 @@ def aging_report_doc_type_list(spark: SparkSession, location: str) -> DataFrame:
 
 def aging_report_all_companies(spark: SparkSession, location: str) -> DataFrame:
     return reports.aging_report_all_companies(load_tables(spark, location), BASE)
+
+
+# ------------------------------------------------------------ filters and labels
+
+
+def doc_type_filter(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    include = IdFilter.from_csv(",6,1,", 1)
+    exclude = IdFilter.from_csv(",6,1,", 0)
+    empty = IdFilter.from_csv("", 1)
+    return t.doc_types.select(
+        "doc_type_id",
+        include.predicate("doc_type_id").alias("kept_include"),
+        exclude.predicate("doc_type_id").alias("kept_exclude"),
+        empty.predicate("doc_type_id").alias("kept_empty"),
+    )
+
+
+def supplier_filter(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    include = IdFilter.from_csv(",101,120,", 1)
+    exclude = IdFilter.from_csv(",101,120,", 0)
+    null_flag = IdFilter.from_csv(",101,120,", None)
+    return t.suppliers.select("supplier_id").distinct().select(
+        "supplier_id",
+        include.predicate("supplier_id").alias("kept_include"),
+        exclude.predicate("supplier_id").alias("kept_exclude"),
+        null_flag.predicate("supplier_id").alias("kept_null_flag"),
+    )
+
+
+def _documents_with_journal(t, p: Params, company_id: int) -> DataFrame:
+    """Company charges and payments (any status) with the date of their usable journal."""
+    journals = context.journals_as_of(t, p, company_id).select("journal_id", "journal_date")
+    cols = ["document_id", "doc_date", "created_at", "journal_id"]
+    charges = t.charges.where(F.col("company_id") == company_id).select(
+        F.lit("C").alias("kind"), F.col("charge_id").alias("document_id"), *cols[1:]
+    )
+    payments = t.payments.where(F.col("company_id") == company_id).select(
+        F.lit("A").alias("kind"), F.col("payment_id").alias("document_id"), *cols[1:]
+    )
+    return charges.unionByName(payments).join(journals, "journal_id", "left")
+
+
+def cutoff_filter(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    docs = _documents_with_journal(t, BASE, BASE.company_id)
+
+    def flag(test):
+        return F.coalesce(test, F.lit(False))
+
+    return docs.select(
+        "kind",
+        "document_id",
+        flag(movements.cutoff_predicate(DateBasis.DOCUMENT, BASE.as_of)).alias("in_document"),
+        flag(movements.cutoff_predicate(DateBasis.OPERATION, BASE.as_of)).alias("in_operation"),
+        flag(movements.cutoff_predicate(DateBasis.JOURNAL, BASE.as_of)).alias("in_journal"),
+    )
+
+
+def effective_dates(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    docs = _documents_with_journal(t, BASE, BASE.company_id)
+    return docs.select(
+        "kind",
+        "document_id",
+        movements.effective_date(DateBasis.DOCUMENT).alias("date_document"),
+        movements.effective_date(DateBasis.OPERATION).alias("date_operation"),
+        movements.effective_date(DateBasis.JOURNAL).alias("date_journal"),
+    )
+
+
+def valid_payments(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return movements.valid_payments(t.payments).select(
+        "payment_id", "company_id", "supplier_id", "doc_type_id", "doc_date"
+    )
+
+
+def document_labels(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    charges = t.charges.select(
+        F.lit("C").alias("kind"), F.col("charge_id").alias("document_id"), "doc_type_id", "series", "number", "warehouse_receipt"
+    )
+    payments = t.payments.select(
+        F.lit("A").alias("kind"),
+        F.col("payment_id").alias("document_id"),
+        "doc_type_id",
+        "series",
+        "number",
+        F.lit(None).cast("string").alias("warehouse_receipt"),
+    )
+    labelled = movements.document_labels(charges.unionByName(payments), t.doc_types)
+    return labelled.select("kind", "document_id", "doc_type_name", "document", "warehouse_receipt", "doc_type")
+
+
+# ------------------------------------------------------------ amounts and movements
+
+
+def charge_amounts(spark: SparkSession, location: str) -> DataFrame:
+    rows = movements.valued_installments(load_tables(spark, location), BASE.company_id, gated=False)
+    return rows.select("installment_id", "charge_id", "amount_local", "amount_foreign")
+
+
+def fx_difference_gate(spark: SparkSession, location: str) -> DataFrame:
+    rows = movements.valued_installments(load_tables(spark, location), BASE.company_id, gated=True)
+    return rows.select("installment_id", "charge_id", "amount_local", "amount_foreign")
+
+
+def payment_amounts(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    payments = t.payments.where(F.col("company_id") == BASE.company_id).select("payment_id")
+    rows = movements.payment_amounts(payments.join(t.payment_lines, "payment_id"))
+    return rows.select("line_id", "payment_id", "installment_id", "amount_local", "amount_foreign")
+
+
+def _charges(t) -> DataFrame:
+    return movements.charge_movements(t, BASE)
+
+
+def _payments(t) -> DataFrame:
+    return movements.payment_movements(t, BASE)
+
+
+def charge_movements(spark: SparkSession, location: str) -> DataFrame:
+    return _charges(load_tables(spark, location)).select(
+        "installment_id",
+        F.col("document_id").alias("charge_id"),
+        "supplier_id",
+        "doc_type_id",
+        "document",
+        "currency_id",
+        "effective_date",
+        "due_date",
+        "installment_no",
+        "amount",
+    )
+
+
+def payment_movements(spark: SparkSession, location: str) -> DataFrame:
+    return _payments(load_tables(spark, location)).select(
+        "line_id",
+        F.col("document_id").alias("payment_id"),
+        "supplier_id",
+        "doc_type_id",
+        "document",
+        "currency_id",
+        "effective_date",
+        "installment_id",
+        "amount",
+    )
+
+
+# ------------------------------------------------------------ settlement
+
+
+def installment_balances(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return settlement.installment_balances(_charges(t), _payments(t)).select(
+        "installment_id", F.col("document_id").alias("charge_id"), "value", "paid", "open"
+    )
+
+
+def days_to_due(spark: SparkSession, location: str) -> DataFrame:
+    rows = settlement.days_to_due(_charges(load_tables(spark, location)), BASE.as_of)
+    return rows.select("installment_id", "due_date", "days")
+
+
+_DEBIT_COLUMNS = ["document_id", "supplier_id", "document", "effective_date", "lines", "debit"]
+
+
+def orphan_debits(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return settlement.orphan_debits(_charges(t), _payments(t)).select(*_DEBIT_COLUMNS)
+
+
+def unassigned_debits(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return settlement.unassigned_debits(_payments(t)).select(*_DEBIT_COLUMNS)
+
+
+_OPEN_ITEM_OUTPUT = [
+    "supplier_id",
+    "supplier_name",
+    "document_id",
+    "document",
+    "effective_date",
+    "currency_id",
+    "warehouse_receipt",
+    "doc_type_id",
+    "doc_type_name",
+    "due_date",
+    "days",
+    "installment_id",
+    "amount",
+    "paid",
+    "debit",
+]
+
+
+def open_items(spark: SparkSession, location: str) -> DataFrame:
+    return reports.report_items(load_tables(spark, location), BASE).select(*_OPEN_ITEM_OUTPUT)
+
+
+# ------------------------------------------------------------ aging parts
+
+
+def overdue_buckets(spark: SparkSession, location: str) -> DataFrame:
+    return aging.overdue_buckets(reports.report_items(load_tables(spark, location), BASE))
+
+
+def upcoming_buckets(spark: SparkSession, location: str) -> DataFrame:
+    return aging.upcoming_buckets(reports.report_items(load_tables(spark, location), BASE))
+
+
+def document_balances(spark: SparkSession, location: str) -> DataFrame:
+    return aging.document_balances(reports.report_items(load_tables(spark, location), BASE))
+
+
+def settled_documents(spark: SparkSession, location: str) -> DataFrame:
+    return aging.settled(document_balances(spark, location))
