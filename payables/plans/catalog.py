@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payables.operators import aging, context, ledger, movements, settlement
 from payables.params import Currency, DateBasis, IdFilter, Params, Scope
-from payables.plans import reports
+from payables.plans import analysis, audits, payment_behaviour, reports
 from payables.sources.tables import load_tables
 
 BASE = Params()
@@ -323,3 +323,131 @@ def document_balances(spark: SparkSession, location: str) -> DataFrame:
 
 def settled_documents(spark: SparkSession, location: str) -> DataFrame:
     return aging.settled(document_balances(spark, location))
+
+
+# ------------------------------------------------------------ analyses of the report
+
+
+def _report(t) -> DataFrame:
+    return reports.aging_report(t, BASE)
+
+
+def supplier_aging_summary(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.supplier_aging_summary(_report(load_tables(spark, location)))
+
+
+def aging_by_doc_type(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.aging_by_doc_type(_report(load_tables(spark, location)))
+
+
+def company_aging_totals(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.company_aging_totals(reports.aging_report_all_companies(load_tables(spark, location), BASE))
+
+
+def aging_rollup(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.aging_rollup(_report(load_tables(spark, location)))
+
+
+def top_overdue_suppliers(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.top_overdue_suppliers(supplier_aging_summary(spark, location), 20)
+
+
+def supplier_overdue_rank(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.supplier_overdue_rank(supplier_aging_summary(spark, location))
+
+
+def balance_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return analysis.balance_reconciliation(ledger.ledger(t, BASE), _report(t))
+
+
+def stale_open_items(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.stale_open_items(reports.report_items(load_tables(spark, location), BASE))
+
+
+def _balances(t) -> DataFrame:
+    return settlement.installment_balances(_charges(t), _payments(t))
+
+
+def cash_requirements_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.cash_requirements_forecast(_balances(load_tables(spark, location)), BASE.as_of, 13)
+
+
+def fx_exposure(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.fx_exposure(_balances(load_tables(spark, location)))
+
+
+def overpaid_installments(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.overpaid_installments(_balances(load_tables(spark, location)))
+
+
+def advances_by_supplier(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.advances_by_supplier(settlement.unassigned_debits(_payments(load_tables(spark, location))))
+
+
+def supplier_running_balance(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.supplier_running_balance(ap_ledger(spark, location))
+
+
+def installment_running_balance(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.installment_running_balance(ap_ledger(spark, location))
+
+
+# ------------------------------------------------------------ payment behaviour
+
+
+def payment_delay_by_supplier(spark: SparkSession, location: str) -> DataFrame:
+    lines = payment_behaviour.matched_lines(load_tables(spark, location), BASE.company_id)
+    return payment_behaviour.payment_delay_by_supplier(lines)
+
+
+def late_payment_lines(spark: SparkSession, location: str) -> DataFrame:
+    lines = payment_behaviour.matched_lines(load_tables(spark, location), BASE.company_id)
+    return payment_behaviour.late_payment_lines(lines)
+
+
+def payment_terms_profile(spark: SparkSession, location: str) -> DataFrame:
+    return payment_behaviour.payment_terms_profile(load_tables(spark, location), BASE.company_id)
+
+
+def payment_cycle_times(spark: SparkSession, location: str) -> DataFrame:
+    return payment_behaviour.payment_cycle_times(load_tables(spark, location), BASE.company_id)
+
+
+def vat_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return payment_behaviour.vat_by_month(load_tables(spark, location))
+
+
+def period_activity(spark: SparkSession, location: str) -> DataFrame:
+    return payment_behaviour.period_activity(load_tables(spark, location))
+
+
+# ------------------------------------------------------------ audits
+
+
+def installment_schedule_check(spark: SparkSession, location: str) -> DataFrame:
+    return audits.installment_schedule_check(load_tables(spark, location))
+
+
+def repeated_invoice_detection(spark: SparkSession, location: str) -> DataFrame:
+    return audits.repeated_invoice_detection(load_tables(spark, location))
+
+
+def repeated_payment_detection(spark: SparkSession, location: str) -> DataFrame:
+    return audits.repeated_payment_detection(load_tables(spark, location))
+
+
+def unposted_documents(spark: SparkSession, location: str) -> DataFrame:
+    return audits.unposted_documents(load_tables(spark, location), BASE.company_id, BASE.as_of)
+
+
+def voided_payment_audit(spark: SparkSession, location: str) -> DataFrame:
+    return audits.voided_payment_audit(load_tables(spark, location))
+
+
+def cross_supplier_payments(spark: SparkSession, location: str) -> DataFrame:
+    return audits.cross_supplier_payments(payment_behaviour.matched_lines(load_tables(spark, location)))
+
+
+def currency_mismatch_payments(spark: SparkSession, location: str) -> DataFrame:
+    return audits.currency_mismatch_payments(payment_behaviour.matched_lines(load_tables(spark, location)))
