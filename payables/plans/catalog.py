@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payables.operators import aging, context, ledger, movements, settlement
 from payables.params import Currency, DateBasis, IdFilter, Params, Scope
-from payables.plans import analysis, audits, payment_behaviour, reports
+from payables.plans import allocation, analysis, approximate, audits, entity_groups, payment_behaviour, reports
 from payables.sources.tables import load_tables
 
 BASE = Params()
@@ -451,3 +451,32 @@ def cross_supplier_payments(spark: SparkSession, location: str) -> DataFrame:
 
 def currency_mismatch_payments(spark: SparkSession, location: str) -> DataFrame:
     return audits.currency_mismatch_payments(payment_behaviour.matched_lines(load_tables(spark, location)))
+
+
+# ------------------------------------------------------------ grouping, allocation, approximate
+
+
+def supplier_entity_groups(spark: SparkSession, location: str) -> DataFrame:
+    return entity_groups.supplier_entity_groups(load_tables(spark, location))
+
+
+def advance_fifo_allocation(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    balances = _balances(t).where(F.col("open") > 0).select("supplier_id", "installment_id", "due_date", "open")
+    advances = settlement.unassigned_debits(_payments(t)).select(
+        "supplier_id", "document_id", "effective_date", (-F.col("debit")).alias("amount")
+    ).where(F.col("amount") > 0)
+    return allocation.fifo_allocation(balances, advances).select("supplier_id", "document_id", "installment_id", "allocated")
+
+
+def approx_distinct_suppliers_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_distinct_suppliers_by_month(load_tables(spark, location))
+
+
+def approx_payment_delay_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    lines = payment_behaviour.matched_lines(load_tables(spark, location), same_company=True)
+    return approximate.approx_payment_delay_quantiles(lines)
+
+
+def approx_heavy_suppliers(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_heavy_suppliers(load_tables(spark, location), BASE.company_id, 0.01)
