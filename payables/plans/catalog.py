@@ -8,12 +8,26 @@ Results are lazy; the caller collects or writes them.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payables.operators import aging, context, ledger, movements, settlement
 from payables.params import Currency, DateBasis, IdFilter, Params, Scope
-from payables.plans import allocation, analysis, approximate, audits, entity_groups, payment_behaviour, reports
+from payables.plans import (
+    allocation,
+    analysis,
+    approximate,
+    audits,
+    entity_groups,
+    payment_behaviour,
+    reports,
+    snapshots,
+)
+from payables.session import scratch_path
+from payables.sources import ingest
 from payables.sources.tables import load_tables
 
 BASE = Params()
@@ -480,3 +494,41 @@ def approx_payment_delay_quantiles(spark: SparkSession, location: str) -> DataFr
 
 def approx_heavy_suppliers(spark: SparkSession, location: str) -> DataFrame:
     return approximate.approx_heavy_suppliers(load_tables(spark, location), BASE.company_id, 0.01)
+
+
+# ------------------------------------------------------------ pipelines
+
+DATA_START = dt.date(2019, 1, 1)
+DATA_END = dt.date(2025, 12, 31)
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    return scratch_path(spark, job, uuid.uuid4().hex)
+
+
+def source_ingest_validation(spark: SparkSession, location: str) -> DataFrame:
+    ingest.write_clean_tables(spark, location, _run_folder(spark, "clean_tables"))
+    return ingest.validate_sources(spark, location)
+
+
+def orphan_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.write_quarantine(load_tables(spark, location), _run_folder(spark, "quarantine"))
+
+
+def ledger_snapshot_merge(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    root = _run_folder(spark, "ledger_snapshots")
+    for cutoff in (dt.datetime(2024, 3, 31), dt.datetime(2024, 6, 30)):
+        rows = snapshots.ledger_with_line_ids(t, BASE.with_(as_of=cutoff))
+        table = snapshots.merge_ledger_snapshot(spark, root, rows, cutoff.date())
+    return table
+
+
+def monthly_aging_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return snapshots.write_monthly_snapshots(t, BASE, _run_folder(spark, "monthly_aging"), DATA_START, DATA_END)
+
+
+def dpo_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return snapshots.dpo_monthly(load_tables(spark, location), BASE, DATA_START, DATA_END)
