@@ -28,6 +28,7 @@ from payables.plans import (
 )
 from payables.session import scratch_path
 from payables.sources import ingest
+from payables.streaming import jobs as streaming_jobs
 from payables.sources.tables import load_tables
 
 BASE = Params()
@@ -532,3 +533,19 @@ def monthly_aging_snapshots(spark: SparkSession, location: str) -> DataFrame:
 
 def dpo_monthly(spark: SparkSession, location: str) -> DataFrame:
     return snapshots.dpo_monthly(load_tables(spark, location), BASE, DATA_START, DATA_END)
+
+
+# ------------------------------------------------------------ streaming
+
+
+def streaming_installment_paid(spark: SparkSession, location: str) -> DataFrame:
+    return streaming_jobs.installment_paid(spark, location, _run_folder(spark, "stream_installment_paid"))
+
+
+def streaming_daily_payments(spark: SparkSession, location: str) -> DataFrame:
+    return streaming_jobs.daily_payments(spark, location, _run_folder(spark, "stream_daily_payments"))
+
+
+def streaming_supplier_open_balance(spark: SparkSession, location: str) -> DataFrame:
+    root = _run_folder(spark, "stream_supplier_open_balance")
+    return streaming_jobs.supplier_open_balance(spark, location, root, BASE.company_id)

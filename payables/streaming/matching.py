@@ -1,0 +1,91 @@
+"""Join a detail stream to its header stream, whichever arrives first.
+
+Header and detail rows are unioned into one stream keyed by the header id
+and handled by ``applyInPandasWithState``: each key's state holds the
+header (once seen), the ids of details already seen (repeats are dropped)
+and the details waiting for their header.  A detail is emitted exactly once,
+as soon as both it and a header that keeps it are known; details of a
+header that does not keep them are dropped.  The state lives in the
+query's checkpoint, so a restart neither loses nor repeats details.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The state function runs in Python workers; ship this module by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "header STRING, keep BOOLEAN, seen ARRAY<BIGINT>, pending_ids ARRAY<BIGINT>, pending ARRAY<STRING>"
+OUTPUT_SCHEMA = "key BIGINT, detail_id BIGINT, header STRING, detail STRING"
+
+
+def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        header, keep, seen, pending_ids, pending = state.get
+        seen = set(int(x) for x in (seen if seen is not None else []))
+        pending_ids = list(pending_ids if pending_ids is not None else [])
+        pending = list(pending if pending is not None else [])
+    else:
+        header, keep, seen, pending_ids, pending = None, None, set(), [], []
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.is_header:
+                if header is None:
+                    header, keep = row.payload, bool(row.keep)
+            else:
+                detail_id = int(row.detail_id)
+                if detail_id in seen:
+                    continue
+                seen.add(detail_id)
+                pending_ids.append(detail_id)
+                pending.append(row.payload)
+    out = []
+    if header is not None:
+        if keep:
+            out = [(key[0], i, header, d) for i, d in zip(pending_ids, pending)]
+        pending_ids, pending = [], []
+    state.update((header, keep, sorted(seen), pending_ids, pending))
+    yield pd.DataFrame(out, columns=["key", "detail_id", "header", "detail"])
+
+
+def match_details(
+    headers: DataFrame,
+    details: DataFrame,
+    key: str,
+    detail_id: str,
+    header_cols: list[str],
+    detail_cols: list[str],
+    keep: F.Column,
+) -> DataFrame:
+    """Stream of (key, detail_id, header JSON, detail JSON) for details of kept headers.
+
+    ``keep`` is evaluated on the header row (e.g. applied and not voided).
+    """
+    h = headers.select(
+        F.col(key).cast("bigint").alias("key"),
+        F.lit(True).alias("is_header"),
+        F.coalesce(keep, F.lit(False)).alias("keep"),
+        F.lit(None).cast("bigint").alias("detail_id"),
+        F.to_json(F.struct(*header_cols)).alias("payload"),
+    )
+    d = details.where(F.col(key).isNotNull()).select(
+        F.col(key).cast("bigint").alias("key"),
+        F.lit(False).alias("is_header"),
+        F.lit(None).cast("boolean").alias("keep"),
+        F.col(detail_id).cast("bigint").alias("detail_id"),
+        F.to_json(F.struct(*detail_cols)).alias("payload"),
+    )
+    return (
+        h.unionByName(d)
+        .groupBy("key")
+        .applyInPandasWithState(_match, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
