@@ -22,6 +22,7 @@ from payables.plans import (
     approximate,
     audits,
     entity_groups,
+    models,
     payment_behaviour,
     reports,
     snapshots,
@@ -549,3 +550,20 @@ def streaming_daily_payments(spark: SparkSession, location: str) -> DataFrame:
 def streaming_supplier_open_balance(spark: SparkSession, location: str) -> DataFrame:
     root = _run_folder(spark, "stream_supplier_open_balance")
     return streaming_jobs.supplier_open_balance(spark, location, root, BASE.company_id)
+
+
+# ------------------------------------------------------------ models
+
+
+def late_payment_risk(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return models.late_payment_risk(t, BASE.company_id, dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1))
+
+
+def payment_date_forecast(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return models.payment_date_forecast(_balances(t), t, BASE.company_id, BASE.as_of)
+
+
+def charge_amount_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    return models.charge_amount_anomalies(load_tables(spark, location))
