@@ -37,10 +37,16 @@ def converted(gross: Column, factor: Column) -> Column:
     return cents(gross * factor)
 
 
-def gate(amount: Column, counts: Column) -> Column:
-    """Zero an amount whose gate is false or NULL, keeping NULL amounts NULL."""
-    keep = F.coalesce(counts, F.lit(False)) | amount.isNull()
-    return F.when(keep, amount).otherwise(F.lit(0)).cast(AMOUNT)
+def gate(amount: Column, gated: Column, counts: Column) -> Column:
+    """Zero an amount when ``gated`` is true and ``counts`` is not true.
+
+    A NULL ``gated`` test passes the amount (a document of unknown type is
+    not an exchange-difference document); a NULL ``counts`` test zeroes it
+    (an unknown currency is not the reporting currency).  NULL amounts stay
+    NULL.
+    """
+    zero = F.coalesce(gated, F.lit(False)) & ~F.coalesce(counts, F.lit(False))
+    return F.when(zero & amount.isNotNull(), F.lit(0)).otherwise(amount).cast(AMOUNT)
 
 
 def nz(value: Column) -> Column:

@@ -128,9 +128,9 @@ def fx_difference_gate(df: DataFrame) -> DataFrame:
     """
     is_fx = F.col("doc_type_id") == F.col("fx_doc_type_id")
     return df.withColumn(
-        "amount_local", gate(F.col("amount_local"), ~is_fx | (F.col("currency_id") == F.col("local_currency_id")))
+        "amount_local", gate(F.col("amount_local"), is_fx, F.col("currency_id") == F.col("local_currency_id"))
     ).withColumn(
-        "amount_foreign", gate(F.col("amount_foreign"), ~is_fx | (F.col("currency_id") == F.col("foreign_currency_id")))
+        "amount_foreign", gate(F.col("amount_foreign"), is_fx, F.col("currency_id") == F.col("foreign_currency_id"))
     )
 
 

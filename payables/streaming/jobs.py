@@ -187,7 +187,7 @@ def supplier_open_balance(spark: SparkSession, location: str, root: str, company
     factor = local_factor(F.col("currency_id"), F.col("local_currency_id"), F.col("exchange_rate"), F.col("foreign_rate"))
     amount = converted(F.col("principal") + F.col("vat"), factor)
     is_fx = F.col("doc_type_id") == F.col("fx_doc_type_id")
-    amount = gate(amount, ~is_fx | (F.col("currency_id") == F.col("local_currency_id")))
+    amount = gate(amount, is_fx, F.col("currency_id") == F.col("local_currency_id"))
     charged = inst.select("supplier_id", amount.alias("charged"), F.lit(0).cast(AMOUNT).alias("paid"))
     paid = _read_matched(spark, paid_sink, PAYMENT_HEADER_SCHEMA, LINE_SCHEMA).select(
         F.col("h.supplier_id").alias("supplier_id"), F.lit(0).cast(AMOUNT).alias("charged"), nz(F.col("d.paid_local")).alias("paid")
