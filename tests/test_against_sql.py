@@ -1,0 +1,38 @@
+"""Every query with reference SQL agrees with it, on two data sets."""
+
+import pytest
+
+from payables.plans import catalog
+from payables.plans import reference_sql as ref
+from tests.conftest import duck_rows, rows_of
+
+SQL_NAMES = {"supplier_names": "SUPPLIER_NAMES_SQL"}
+QUERIES = sorted(
+    name
+    for name in dir(catalog)
+    if not name.startswith("_")
+    and callable(getattr(catalog, name))
+    and isinstance(getattr(ref, SQL_NAMES.get(name, name.upper()), None), str)
+)
+
+
+def test_most_queries_have_reference_sql():
+    assert len(QUERIES) >= 60
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    location = f"{data_root}/{folder}"
+    df = getattr(catalog, name)(spark, location)
+    columns, expected = duck_rows(location, getattr(ref, SQL_NAMES.get(name, name.upper())))
+    assert df.columns == columns
+    assert rows_of(df) == expected
+
+
+@pytest.mark.parametrize("name", ["ap_ledger", "aging_report", "aging_report_all_companies", "open_items"])
+def test_core_queries_at_larger_scale(spark, data_root, name):
+    location = f"{data_root}/sf0.01"
+    df = getattr(catalog, name)(spark, location)
+    _, expected = duck_rows(location, getattr(ref, name.upper()))
+    assert rows_of(df) == expected
