@@ -9,6 +9,7 @@ from payables.plans.entity_groups import supplier_entity_groups, supplier_links
 from payables.session import scratch_path
 from payables.sources.tables import load_tables
 from payables.streaming import jobs
+from tests.conftest import rows_of
 
 BASE = Params()
 TOTALS = ["overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"]
@@ -46,7 +47,7 @@ def test_ledger_merge_is_idempotent(spark, data_root):
     snapshots.merge_ledger_snapshot(spark, root, early, dt.date(2024, 3, 31))
     once = snapshots.merge_ledger_snapshot(spark, root, late, dt.date(2024, 6, 30))
     twice = snapshots.merge_ledger_snapshot(spark, root, late, dt.date(2024, 6, 30))
-    assert sorted(once.collect()) == sorted(twice.collect())
+    assert rows_of(once) == rows_of(twice)
     assert once.count() == late.count()
     assert once.where(F.col("first_seen") == dt.date(2024, 3, 31)).count() > 0
 
@@ -77,8 +78,8 @@ def test_entity_groups_match_union_find(spark, data_root):
 def test_streaming_restart_neither_loses_nor_repeats(spark, data_root):
     location = f"{data_root}/sf0.001"
     root = scratch_path(spark, "test-stream", uuid.uuid4().hex)
-    first = sorted(jobs.installment_paid(spark, location, root).collect())
-    again = sorted(jobs.installment_paid(spark, location, root).collect())
+    first = rows_of(jobs.installment_paid(spark, location, root))
+    again = rows_of(jobs.installment_paid(spark, location, root))
     assert first == again and len(first) > 0
 
 
