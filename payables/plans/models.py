@@ -105,7 +105,9 @@ def installment_features(t: Tables, company_id: int) -> DataFrame:
     )
 
 
-FEATURES = ["f_late_rate", "f_mean_delay", "f_history", "f_term", "f_amount", "f_installment_no", "f_month_end"]
+# Supplier history only: every input is known before the scored period
+# starts, so scoring uses no row dated inside it (not even the charge).
+FEATURES = ["f_late_rate", "f_mean_delay", "f_history"]
 
 
 def late_payment_risk(
