@@ -1,12 +1,8 @@
 """Group supplier records that belong together (connected components).
 
 Suppliers are linked when they share an entity id or an identical
-normalised display name.  Components are found by minimum-label
-propagation through the two kinds of link nodes: each round every entity
-and name takes the smallest label of its suppliers, and every supplier the
-smallest label of its entity and name.  The loop stops when no label
-changes; each round's labels are checkpointed to the shared checkpoint
-folder, so the plan never grows and a lost executor recomputes one round.
+normalised display name.  Each entity or name links its suppliers to the
+smallest of them, which gives the same groups as linking them all.
 """
 
 from __future__ import annotations
@@ -14,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payables.functions.components import connected_components
 from payables.functions.text import normalised_name
 from payables.operators.context import supplier_names
-from payables.session import checkpoint_root
 from payables.sources.tables import Tables
 
-MAX_ROUNDS = 100
-
 
 def supplier_links(t: Tables) -> DataFrame:
     """One row per (supplier, link node); a node is an entity id or a normalised name."""
@@ -36,26 +30,11 @@ def supplier_links(t: Tables) -> DataFrame:
 
 def supplier_entity_groups(t: Tables) -> DataFrame:
     """Suppliers in groups of two or more, with the group's smallest supplier id and size."""
-    spark = t.suppliers.sparkSession
-    checkpoint_root(spark)
-    links = supplier_links(t).checkpoint()
-    labels = links.select("supplier_id").distinct().withColumn("label", F.col("supplier_id"))
-    for _ in range(MAX_ROUNDS):
-        node_label = links.join(labels, "supplier_id").groupBy("node").agg(F.min("label").alias("node_label"))
-        proposed = links.join(node_label, "node").groupBy("supplier_id").agg(F.min("node_label").alias("proposed"))
-        updated = labels.join(proposed, "supplier_id", "left").select(
-            "supplier_id", F.least("label", F.coalesce("proposed", "label")).alias("label")
-        )
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "supplier_id").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
-        .select("supplier_id", F.col("label").alias("group_id"), "group_size")
+    links = supplier_links(t)
+    smallest = links.groupBy("node").agg(F.min("supplier_id").alias("smallest"))
+    pairs = links.join(smallest, "node").select("supplier_id", "smallest")
+    groups = connected_components(t.suppliers.sparkSession, pairs)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("supplier_id"), F.col("component").alias("group_id"), "group_size"
     )
