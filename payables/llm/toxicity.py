@@ -142,7 +142,7 @@ def _count_stems(batch, texts):
 
 
 def learn_insults(training: DataFrame, stems: int = STEMS) -> dict[str, float]:
-    """Word beginnings that are far likelier in toxic documents, with their log odds ratio.
+    """Word beginnings that are far likelier in toxic documents, with their log odds ratio less its standard error.
 
     ``training`` has ``text`` and ``toxic`` (0 or 1).  A beginning must occur
     in three toxic documents and in half a percent of them.
@@ -152,7 +152,8 @@ def learn_insults(training: DataFrame, stems: int = STEMS) -> dict[str, float]:
     counted = map_texts(training, "text", _count_stems, schema, "stem string, toxic long, clean long")
     sums = counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1) / (F.col("clean") + 0.5) * (n_clean + 1))
-    telling = sums.where(F.col("toxic") >= max(3, n_toxic / 200)).withColumn("odds", odds).where(F.col("odds") > 2.5)
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    telling = sums.where(F.col("toxic") >= max(3, n_toxic / 200)).withColumn("odds", odds - error).where(F.col("odds") > 2)
     best = telling.orderBy(F.desc(F.col("odds") * F.col("toxic")), "stem").limit(stems)
     return {r.stem: r.odds for r in best.collect()}
 
