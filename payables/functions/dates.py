@@ -24,10 +24,6 @@ def days_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end) / F.lit(SECONDS_PER_DAY)
 
 
-def calendar_date(ts: Column) -> Column:
-    return ts.cast("date")
-
-
 def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
 

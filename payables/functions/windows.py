@@ -1,12 +1,11 @@
 """Running totals and ranks that stay distributed when one key is huge.
 
 A window partitioned by supplier sends all of a supplier's rows to one task,
-and a window with no partition sends everything there.  These helpers
-range-partition on (key, order) instead, so a hot key spans several tasks,
-compute each task's local running values, and add the totals of the earlier
-tasks of the same key (a small per-task summary).  Rows equal on every order
-column always land in one task, so ties are summed together exactly as a
-``RANGE`` window would.
+and a window with no partition sends everything there.  These helpers cut the
+order into buckets, work inside each bucket, and add the totals of the buckets
+before it.  The bucket of a row depends on the row's own values alone, so it is
+the same however often and wherever a plan computes it, and rows that tie always
+share a bucket.
 """
 
 from __future__ import annotations
@@ -14,46 +13,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_range_task"
+#: Buckets into which :func:`descending_rank` cuts the values.
+RANK_BUCKETS = 64
 
 
-def _sorted_tasks(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
-        _PID, F.spark_partition_id()
-    )
-
+def running_total(df: DataFrame, keys: list[str], order: list[Column], value: str, out: str, bucket: Column) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same key up to this one, peers included.
 
-def running_total(
-    df: DataFrame, keys: list[str], order: list[Column], value: str, out: str
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows of the same key up to this one, peers included."""
-    tasks = _sorted_tasks(df, keys, order)
-    local = Window.partitionBy(_PID, *keys).orderBy(*order)
-    tasks = tasks.withColumn("_local", F.sum(value).over(local))
-    totals = tasks.groupBy(_PID, *keys).agg(F.sum(value).alias("_task_total"))
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_task_total").over(before), F.lit(0))).drop("_task_total")
-    joined = tasks.join(offsets, [_PID, *keys], "left") if keys else tasks.join(offsets, _PID, "left")
-    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast(df.schema[value].dataType)).drop(
-        _PID, "_local", "_offset"
+    ``bucket`` must never fall along ``order``, NULLs counting as lowest, and be
+    equal for rows that tie: the month of a leading date, for example.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    before = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+    offsets = totals.select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_bucket").alias("_of"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
     )
+    same = F.col("_bucket").eqNullSafe(F.col("_of"))
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    joined = rows.withColumn("_local", F.sum(value).over(local)).join(offsets, same)
+    total = (F.col("_local") + F.col("_offset")).cast(df.schema[value].dataType)
+    return joined.select(*df.columns, total.alias(out))
 
 
 def descending_rank(df: DataFrame, value: str, rank_out: str, running_out: str) -> DataFrame:
-    """Rank rows by ``value`` descending (ties share the rank, gaps follow) over all rows,
-    with ``running_out`` the sum of ``value`` over rows ranked at or before this one."""
-    order = [F.col(value).desc_nulls_last()]
-    tasks = _sorted_tasks(df, [], order)
-    local = Window.partitionBy(_PID).orderBy(*order)
-    tasks = tasks.withColumn("_rank", F.rank().over(local)).withColumn("_local", F.sum(value).over(local))
-    totals = tasks.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    """Rank rows by ``value`` descending (ties share the rank, gaps follow, NULLs last) over all rows,
+    with ``running_out`` the sum of ``value`` over rows ranked at or before this one.
+
+    Quantiles of the values are computed once and become constants of the plan.
+    """
+    shares = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
+    bounds = sorted(set(df.agg(F.percentile_approx(value, shares)).first()[0] or []))
+    above = F.lit(0)
+    for bound in bounds:
+        above += (F.col(value) < F.lit(bound)).cast("int")
+    rows = df.withColumn("_bucket", F.coalesce(above, F.lit(len(bounds) + 1)))
+    local = Window.partitionBy("_bucket").orderBy(F.col(value).desc_nulls_last())
+    before = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(F.col("_bucket").alias("_of")).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     offsets = totals.select(
-        _PID,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
+        "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"), F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before")
+    )
+    ranked = rows.withColumn("_rank", F.rank().over(local)).withColumn("_local", F.coalesce(F.sum(value).over(local), F.lit(0)))
+    return ranked.join(F.broadcast(offsets), F.col("_bucket") == F.col("_of")).select(
+        *df.columns, (F.col("_rank") + F.col("_n_before")).cast("int").alias(rank_out), (F.col("_local") + F.col("_s_before")).alias(running_out)
     )
-    out = tasks.join(F.broadcast(offsets), _PID, "left")
-    return out.withColumn(rank_out, (F.col("_rank") + F.col("_n_before")).cast("int")).withColumn(
-        running_out, F.col("_local") + F.col("_s_before")
-    ).drop(_PID, "_rank", "_local", "_n_before", "_s_before")

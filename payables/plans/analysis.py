@@ -47,12 +47,17 @@ def company_aging_totals(report_all: DataFrame) -> DataFrame:
 
 
 def aging_rollup(report: DataFrame) -> DataFrame:
-    """Totals per (supplier, type), per supplier and overall, tagged by ``level``."""
-    rolled = report.rollup("supplier_id", "doc_type").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("documents"),
-        *_sums(["overdue_total", "upcoming_total", "net_balance"]),
+    """Totals per (supplier, type), per supplier and overall, tagged by ``level``; the overall row is there without documents too."""
+    measures = ["overdue_total", "upcoming_total", "net_balance"]
+    rows = report.select("supplier_id", "doc_type", *measures, F.lit(1).alias("_document"))
+    # A row that counts for nothing, so that an empty report has something to total.
+    nothing = report.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields[:-1]], F.lit(0).alias("_document")
+    )
+    rolled = rows.unionByName(nothing).rollup("supplier_id", "doc_type").agg(
+        F.grouping_id().alias("_gid"), F.sum("_document").alias("documents"), *_sums(measures)
     )
+    rolled = rolled.where((F.col("documents") > 0) | (F.col("_gid") == 3))
     level = (
         F.when(F.col("_gid") == 0, "supplier_doc_type").when(F.col("_gid") == 1, "supplier").otherwise("total")
     )
@@ -197,7 +202,7 @@ def supplier_running_balance(ledger: DataFrame) -> DataFrame:
         F.col("document_id").asc_nulls_first(),
         F.col("installment_id").asc_nulls_last(),
     ]
-    return running_total(rows, ["supplier_id"], order, "signed", "running_balance")
+    return running_total(rows, ["supplier_id"], order, "signed", "running_balance", F.trunc("effective_date", "month"))
 
 
 def installment_running_balance(ledger: DataFrame) -> DataFrame:

@@ -35,10 +35,6 @@ from payables.sources.tables import load_tables
 BASE = Params()
 
 
-def _ledger_out(df: DataFrame) -> DataFrame:
-    return df.select(*movements.LEDGER_COLUMNS)
-
-
 # ------------------------------------------------------------ context
 
 
@@ -504,9 +500,9 @@ DATA_START = dt.date(2019, 1, 1)
 DATA_END = dt.date(2025, 12, 31)
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    return scratch_path(spark, job, uuid.uuid4().hex)
+def _run_folder(spark: SparkSession, job: str, state: str | None = None) -> str:
+    """The folder in which a job keeps its state: the given one, from which it goes on, or else a fresh one."""
+    return state or scratch_path(spark, job, uuid.uuid4().hex)
 
 
 def source_ingest_validation(spark: SparkSession, location: str) -> DataFrame:
@@ -518,18 +514,18 @@ def orphan_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return ingest.write_quarantine(load_tables(spark, location), _run_folder(spark, "quarantine"))
 
 
-def ledger_snapshot_merge(spark: SparkSession, location: str) -> DataFrame:
+def ledger_snapshot_merge(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
     t = load_tables(spark, location)
-    root = _run_folder(spark, "ledger_snapshots")
+    root = _run_folder(spark, "ledger_snapshots", state)
     for cutoff in (dt.datetime(2024, 3, 31), dt.datetime(2024, 6, 30)):
         rows = snapshots.ledger_with_line_ids(t, BASE.with_(as_of=cutoff))
         table = snapshots.merge_ledger_snapshot(spark, root, rows, cutoff.date())
     return table
 
 
-def monthly_aging_snapshots(spark: SparkSession, location: str) -> DataFrame:
+def monthly_aging_snapshots(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
     t = load_tables(spark, location)
-    return snapshots.write_monthly_snapshots(t, BASE, _run_folder(spark, "monthly_aging"), DATA_START, DATA_END)
+    return snapshots.write_monthly_snapshots(t, BASE, _run_folder(spark, "monthly_aging", state), DATA_START, DATA_END)
 
 
 def dpo_monthly(spark: SparkSession, location: str) -> DataFrame:
@@ -539,16 +535,16 @@ def dpo_monthly(spark: SparkSession, location: str) -> DataFrame:
 # ------------------------------------------------------------ streaming
 
 
-def streaming_installment_paid(spark: SparkSession, location: str) -> DataFrame:
-    return streaming_jobs.installment_paid(spark, location, _run_folder(spark, "stream_installment_paid"))
+def streaming_installment_paid(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+    return streaming_jobs.installment_paid(spark, location, _run_folder(spark, "stream_installment_paid", state))
 
 
-def streaming_daily_payments(spark: SparkSession, location: str) -> DataFrame:
-    return streaming_jobs.daily_payments(spark, location, _run_folder(spark, "stream_daily_payments"))
+def streaming_daily_payments(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+    return streaming_jobs.daily_payments(spark, location, _run_folder(spark, "stream_daily_payments", state))
 
 
-def streaming_supplier_open_balance(spark: SparkSession, location: str) -> DataFrame:
-    root = _run_folder(spark, "stream_supplier_open_balance")
+def streaming_supplier_open_balance(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+    root = _run_folder(spark, "stream_supplier_open_balance", state)
     return streaming_jobs.supplier_open_balance(spark, location, root, BASE.company_id)
 
 

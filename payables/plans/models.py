@@ -171,7 +171,10 @@ def payment_date_forecast(balances: DataFrame, t: Tables, company_id: int, as_of
 
 
 def charge_amount_anomalies(t: Tables, threshold: float = 3.5, min_group: int = 5) -> DataFrame:
-    """Charges whose total is unusual for their supplier and document type.
+    """Charges whose total is unusual for their company, supplier and document type.
+
+    Amounts are in the company's own currency.  A charge with an installment of
+    unknown amount is not judged.
 
     Uses the modified z-score ``0.6745 x (x - median) / MAD`` with the
     group's approximate median and median absolute deviation; groups with
@@ -179,9 +182,9 @@ def charge_amount_anomalies(t: Tables, threshold: float = 3.5, min_group: int =
     """
     valued = valued_installments(t, None)
     charges = valued.groupBy("charge_id", "company_id", "supplier_id", "doc_type_id").agg(
-        F.sum("amount_local").cast(AMOUNT).alias("amount")
+        F.when(F.count("amount_local") == F.count("*"), F.sum("amount_local")).cast(AMOUNT).alias("amount")
     ).where(F.col("amount").isNotNull())
-    key = ["supplier_id", "doc_type_id"]
+    key = ["company_id", "supplier_id", "doc_type_id"]
     x = F.col("amount").cast("double")
     medians = charges.groupBy(*key).agg(
         F.count(F.lit(1)).alias("group_charges"), F.percentile_approx(x, 0.5, 10000).alias("group_median")

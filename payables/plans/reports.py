@@ -39,11 +39,6 @@ def aging_report(t: Tables, p: Params) -> DataFrame:
     return drop_settled(aging_groups(t, p)).select(*REPORT_COLUMNS)
 
 
-def order_report(df: DataFrame) -> DataFrame:
-    """The source reports' order: by supplier id."""
-    return df.orderBy(F.col("supplier_id").asc_nulls_first())
-
-
 def aging_report_posted(t: Tables, p: Params, journal_company_id: int = 100) -> DataFrame:
     """The posted variant: local currency, journal date shown, journals of one company.
 
@@ -65,22 +60,18 @@ def aging_report_all_companies(t: Tables, p: Params) -> DataFrame:
     return drop_settled(groups).select("company_id", *REPORT_COLUMNS)
 
 
-def write_report(df: DataFrame, root: str, as_of: dt.datetime, company_id: int | None = None) -> None:
-    """Write a report under ``root/company_id=<id>/as_of=<date>/``.
+def write_report(df: DataFrame, root: str, as_of: dt.date, company_id: int | None = None) -> None:
+    """Write a report under ``root/as_of=<date>/company_id=<id>/``.
 
-    Dynamic partition overwrite replaces exactly the partitions being
-    written, so a rerun for the same company and cutoff replaces its output
-    and leaves the others alone.  Rows are sorted by supplier within each
-    file.
+    A rerun for a company and cutoff replaces that folder, also when the new
+    report is empty.  Without ``company_id`` the report has a column of that
+    name, and the whole cutoff is replaced, companies that no longer occur
+    included.  Rows are sorted by supplier within each file.
     """
-    out = df
-    if company_id is not None:
-        out = out.withColumn("company_id", F.lit(company_id).cast("bigint"))
-    out = out.withColumn("as_of", F.lit(as_of.date()))
-    (
-        out.sortWithinPartitions("company_id", "supplier_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("company_id", "as_of")
-        .parquet(root)
-    )
+    day = as_of.date() if isinstance(as_of, dt.datetime) else as_of
+    folder = f"{root.rstrip('/')}/as_of={day.isoformat()}"
+    if company_id is None:
+        writer = df.sortWithinPartitions("company_id", "supplier_id").write.partitionBy("company_id")
+    else:
+        writer, folder = df.sortWithinPartitions("supplier_id").write, f"{folder}/company_id={company_id}"
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)

@@ -19,13 +19,13 @@ and a hot group collapses to at most one row per month before any window.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payables.functions.dates import month_ends
 from payables.functions.money import AMOUNT, nz
+from payables.functions.storage import exists, names_in
 from payables.operators.aging import REPORT_KEY
 from payables.operators.movements import LEDGER_COLUMNS, charge_movements, payment_movements
 from payables.params import Params
@@ -41,20 +41,15 @@ def ledger_with_line_ids(t: Tables, p: Params) -> DataFrame:
     return charges.unionByName(payments)
 
 
-def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    out = []
-    for entry in os.listdir(root):
-        if entry.startswith("v=") and os.path.exists(os.path.join(root, entry, "_SUCCESS")):
-            out.append(int(entry[2:]))
-    return sorted(out)
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions of a snapshot table; the folder may be in any store that Spark reads."""
+    return sorted(int(name[2:]) for name in names_in(spark, root) if name.startswith("v=") and exists(spark, f"{root}/{name}/_SUCCESS"))
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest complete version of a snapshot table, or None."""
-    versions = _versions(root)
-    return spark.read.parquet(os.path.join(root, f"v={versions[-1]}")) if versions else None
+    versions = _versions(spark, root)
+    return spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
 
 
 def merge_ledger_snapshot(spark: SparkSession, root: str, ledger: DataFrame, as_of: dt.date) -> DataFrame:
@@ -75,8 +70,8 @@ def merge_ledger_snapshot(spark: SparkSession, root: str, ledger: DataFrame, as_
             "first_seen", F.least(F.coalesce("_old_first", "_as_of"), F.col("_as_of"))
         )
     merged = merged.select(*LEDGER_COLUMNS, "line_id", "first_seen")
-    versions = _versions(root)
-    target = os.path.join(root, f"v={(versions[-1] + 1) if versions else 1}")
+    versions = _versions(spark, root)
+    target = f"{root}/v={versions[-1] + 1 if versions else 1}"
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -274,30 +269,25 @@ def dpo_monthly(t: Tables, p: Params, first: dt.date, last: dt.date) -> DataFram
 def write_monthly_snapshots(
     t: Tables, p: Params, root: str, first: dt.date, last: dt.date
 ) -> DataFrame:
-    """Store month-end totals as one ``as_of=<date>`` partition per cutoff.
+    """Store month-end totals as one ``as_of=<date>`` folder per cutoff and return them.
 
-    Cutoffs whose partition is already complete are skipped, so a restart
-    after a stop writes only the missing ones; rewriting a cutoff replaces
-    its partition (dynamic partition overwrite), never duplicating rows.
+    A cutoff is complete once its folder is marked so.  Only missing ones are
+    computed, a year at a time, so that a stop keeps the years before it.
     """
     spark = t.charges.sparkSession
-    done = set()
-    if os.path.isdir(root):
-        for entry in os.listdir(root):
-            if entry.startswith("as_of=") and any(
-                f.endswith(".parquet") for f in os.listdir(os.path.join(root, entry))
-            ):
-                done.add(entry[len("as_of="):])
-    missing = [d for d in month_ends(first, last) if d.isoformat() not in done]
-    if missing:
-        totals = month_end_aging_totals(t, p, first, last).where(F.col("as_of").isin(missing))
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("as_of")
-            .parquet(root)
-        )
-    stored = spark.read.parquet(root)
+
+    def folder(day: dt.date) -> str:
+        return f"{root}/as_of={day.isoformat()}"
+
+    ends = month_ends(first, last)
+    missing = [d for d in ends if not exists(spark, f"{folder(d)}/_SUCCESS")]
+    for year in sorted({d.year for d in missing}):
+        own = [d for d in missing if d.year == year]
+        totals = month_end_aging_totals(t, p, own[0], own[-1]).persist()
+        for day in own:
+            totals.where(F.col("as_of") == F.lit(day)).drop("as_of").coalesce(1).write.mode("overwrite").parquet(folder(day))
+        totals.unpersist()
+    stored = spark.read.option("basePath", root).parquet(*map(folder, ends))
     return stored.select(
         F.col("as_of").cast("date"), "documents", "overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payables.functions.storage import is_folder
 from payables.functions.money import AMOUNT, converted, gate, local_factor, nz
 from payables.sources.tables import SCHEMAS, table_path
 from payables.streaming.matching import match_details
@@ -48,9 +49,9 @@ def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     """
     path = table_path(location, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
-    if not os.path.isdir(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    if not is_folder(spark, path):
+        path, _, file = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", file)
     return (
         reader.parquet(path)
         .select(

@@ -3,7 +3,6 @@ import decimal
 import os
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -48,13 +47,3 @@ def normalise(value):
 
 def rows_of(df):
     return Counter(tuple(normalise(v) for v in row) for row in df.collect())
-
-
-def duck_rows(location: str, sql: str):
-    con = duckdb.connect()
-    for name in os.listdir(location):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{location}/{name}')")
-    result = con.execute(sql)
-    columns = [d[0] for d in result.description]
-    return columns, Counter(tuple(normalise(v) for v in row) for row in result.fetchall())

@@ -1,10 +1,11 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from payables.params import Params
-from payables.plans import catalog, reports, snapshots
+from payables.plans import analysis, catalog, reports, snapshots
 from payables.plans.entity_groups import supplier_entity_groups, supplier_links
 from payables.session import scratch_path
 from payables.sources.tables import load_tables
@@ -97,3 +98,47 @@ def test_ingest_validation_fails_on_schema_mismatch(spark, data_root, tmp_path):
     bad.coalesce(1).write.parquet(str(tmp_path / "doc_types.parquet"))
     with pytest.raises(SchemaMismatch):
         catalog.source_ingest_validation(spark, str(tmp_path))
+
+
+def test_monthly_snapshots_go_on_after_a_stop(spark, data_root, monkeypatch):
+    t = load_tables(spark, f"{data_root}/sf0.001")
+    root = "file://" + scratch_path(spark, "test-stopped", uuid.uuid4().hex).removeprefix("file://")
+    compute, years = snapshots.month_end_aging_totals, []
+
+    def stops_in_2024(t, p, first, last):
+        years.append(first.year)
+        if years == [2023, 2024]:
+            raise KeyboardInterrupt
+        return compute(t, p, first, last)
+
+    monkeypatch.setattr(snapshots, "month_end_aging_totals", stops_in_2024)
+    span = dt.date(2023, 11, 1), dt.date(2024, 2, 29)
+    with pytest.raises(KeyboardInterrupt):
+        snapshots.write_monthly_snapshots(t, BASE, root, *span)
+    stored = snapshots.write_monthly_snapshots(t, BASE, root, *span)
+    assert years == [2023, 2024, 2024]
+    whole = compute(t, BASE, dt.date(2019, 1, 1), dt.date(2025, 12, 31)).where(F.col("as_of").between(*span))
+    assert rows_of(stored) == rows_of(whole.select(stored.columns))
+
+
+def test_a_rerun_replaces_the_written_report(spark, tmp_path):
+    root, day = str(tmp_path), dt.datetime(2024, 6, 30)
+    rows = spark.createDataFrame([(100, 1, "a"), (100, 2, "b"), (200, 3, "c")], "company_id long, supplier_id long, label string")
+    own = rows.where("company_id = 100").drop("company_id")
+
+    def held():
+        stored = spark.read.schema("supplier_id long, label string, as_of date, company_id long").parquet(root)
+        return sorted((r.company_id, r.supplier_id) for r in stored.collect())
+
+    reports.write_report(rows, root, day)
+    assert held() == [(100, 1), (100, 2), (200, 3)]
+    reports.write_report(own.limit(0), root, day, 100)
+    assert held() == [(200, 3)]
+    reports.write_report(own, root, day, 100)
+    reports.write_report(rows.where("company_id = 100"), root, day)
+    assert held() == [(100, 1), (100, 2)]
+
+
+def test_rollup_of_an_empty_report_has_its_total(spark):
+    report = spark.createDataFrame([], "supplier_id long, doc_type string, overdue_total decimal(18,2), upcoming_total decimal(18,2), net_balance decimal(18,2)")
+    assert [(r.level, r.documents) for r in analysis.aging_rollup(report).collect()] == [("total", 0)]
