@@ -69,6 +69,10 @@ class Grammar:
     def insult_weight(self, word: str) -> float:
         return max((self.insults.get(stem, 0.0) for stem in stems_of(word)), default=0.0)
 
+    def tells(self, words: Iterable[str]) -> bool:
+        """Whether any word is an insult or a threat; no clause is accepted without one."""
+        return any(word[:4] in self.openings and (word in THREATS or self.insult_weight(word) > 0) for word in words)
+
     def classes(self, words: Iterable[str]) -> list[tuple[str, float]]:
         """The first transducer: words to classes."""
         out = []
@@ -111,7 +115,10 @@ class Grammar:
 
     def accept(self, clause: str) -> tuple[str, float] | None:
         """How the clause matches the grammar, with the summed weight of its words; None if it doesn't."""
-        tokens = self.targeted(self.reported(self.negated(self.classes(_WORD.findall(clause)))))
+        words = _WORD.findall(clause)
+        if not self.tells(words):
+            return None
+        tokens = self.targeted(self.reported(self.negated(self.classes(words))))
         found: dict[str, float] = defaultdict(float)
         for kind, weight in tokens:
             if kind in PATTERNS:
@@ -124,7 +131,7 @@ class Grammar:
         text = text.lower()
         words = _WORD.findall(text)
         counts, heaviest, total = dict.fromkeys(PATTERNS, 0), 0.0, 0.0
-        if any(word[:4] in self.openings for word in words):
+        if self.tells(words):
             for clause in _CLAUSE.split(text):
                 if match := self.accept(clause):
                     counts[match[0]] += 1
