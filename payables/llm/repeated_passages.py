@@ -119,7 +119,7 @@ def repeated_passages(
     firsts = found.select("run", "first_id").distinct()
     placed = firsts.join(clusters, "run", "left").withColumn("component", F.coalesce("component", "run"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
-    named = placed.join(smallest, "component").select("run", "cluster_id")
+    named = join_dealt(placed, smallest, ["component"], "run").select("run", "cluster_id")
     repeated = join_dealt(found, named, ["run"], "id")
     none = F.lit(None).cast("long")
     parts = runs.select("id", F.col("run").isNotNull().cast("long").alias("runs"), F.lit(0).alias("repeated"), F.lit(0).alias("removed"), none.alias("cluster_id"))

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payables.functions.components import connected_components
+from payables.functions.skew import join_dealt
 from payables.functions.storage import WorkingTables
 from payables.llm.texts import map_texts
 
@@ -168,7 +169,7 @@ def near_duplicates(
     )
     placed = distinct.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    moved = placed.join(smallest, "component").select("fingerprint", "component_id")
+    moved = join_dealt(placed, smallest, ["component"], "fingerprint").select("fingerprint", "component_id")
     return marked.join(moved, "fingerprint", "left").select(
         F.col("id").alias(id_column),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
