@@ -16,12 +16,11 @@ from payables.sources.tables import Tables
 def installment_schedule_check(t: Tables) -> DataFrame:
     """Charges with repeated or missing installment numbers, or missing amounts.
 
-    Two aggregation levels: per (charge, number) and then per charge; both
-    combine map-side, so a charge with millions of installments is summed
-    in parallel before one row per charge is shuffled.
+    Installments are counted per charge and number, then per charge, and only
+    the broken schedules are looked up among the charges: no join has more
+    than one row of a charge, however many installments it has.
     """
-    rows = t.installments.join(t.charges.select("charge_id"), "charge_id", "left_semi")
-    per_number = rows.groupBy("charge_id", "installment_no").agg(
+    per_number = t.installments.where(F.col("charge_id").isNotNull()).groupBy("charge_id", "installment_no").agg(
         F.count(F.lit(1)).alias("uses"),
         F.count(F.when(F.col("principal").isNull() | F.col("vat").isNull(), F.lit(1))).alias("missing"),
     )
@@ -41,7 +40,8 @@ def installment_schedule_check(t: Tables) -> DataFrame:
         gaps.cast("bigint").alias("gaps"),
         F.col("missing_amounts").cast("bigint"),
     )
-    return out.where((F.col("repeated_numbers") > 0) | (F.col("gaps") > 0) | (F.col("missing_amounts") > 0))
+    broken = out.where((F.col("repeated_numbers") > 0) | (F.col("gaps") > 0) | (F.col("missing_amounts") > 0))
+    return broken.join(t.charges.select("charge_id"), "charge_id", "left_semi")
 
 
 def series_key(series) -> F.Column:

@@ -25,11 +25,15 @@ from payables.operators.movements import valid_payments, valued_installments
 from payables.sources.tables import Tables
 
 LATE_DAYS = 30
+#: Share of late installments assumed for a supplier without history, and how many installments it weighs.
+PRIOR_RATE = 0.3
 PRIOR_WEIGHT = 5.0
+#: Days after the due date at which a forecast looks anew at who was still unpaid.
+AGE_STEPS = (0, 15, 30, 60, 90, 180, 365, 730)
 
 
-def first_payments(t: Tables, company_id: int) -> DataFrame:
-    """Per installment of the company, its earliest valid payment date (any company's payment)."""
+def first_payments(t: Tables) -> DataFrame:
+    """Per paid installment, its earliest valid payment date (any company's payment)."""
     pays = valid_payments(t.payments).select("payment_id", F.col("doc_date").alias("pay_date"))
     lines = t.payment_lines.where(F.col("installment_id").isNotNull()).select("payment_id", "installment_id")
     return lines.join(pays, "payment_id").groupBy("installment_id").agg(F.min("pay_date").alias("first_paid"))
@@ -41,67 +45,48 @@ def _period(ts: F.Column) -> F.Column:
 
 
 def installment_features(t: Tables, company_id: int) -> DataFrame:
-    """Company installments with label and leak-free supplier history features.
+    """Company installments with labels and leak-free supplier history features.
 
-    ``late`` is 1 when the first valid payment came more than 30 days after
-    the due date (NULL when never paid).  History for an installment comes
-    from its supplier's installments whose lateness was known before the
-    start of the installment's half-year.
+    ``missed`` is 1 when no valid payment came within 30 days after the due
+    date, which is known at ``deadline``; ``late`` is the same for installments
+    that were paid at some time, and NULL for the others.  History for an
+    installment comes from its supplier's installments whose deadline was
+    before the start of the installment's half-year.
     """
-    inst = valued_installments(t, company_id).where(F.col("due_date").isNotNull())
-    inst = inst.select(
-        "installment_id",
-        "supplier_id",
-        "doc_type_id",
-        "installment_no",
-        "due_date",
-        "doc_date",
-        F.col("amount_local").alias("amount"),
-    ).join(first_payments(t, company_id), "installment_id", "left")
-    deadline = F.col("due_date") + F.expr(f"INTERVAL {LATE_DAYS} DAYS")
-    inst = inst.withColumn(
-        "late", F.when(F.col("first_paid").isNull(), None).otherwise((F.col("first_paid") > deadline).cast("int"))
-    ).withColumn("period", _period(F.col("due_date")))
-
-    # A history event is known at due + 30 days: late if not paid by then.
+    inst = valued_installments(t, company_id, gated=False).where(F.col("due_date").isNotNull())
+    inst = inst.select("installment_id", "supplier_id", "due_date").join(first_payments(t), "installment_id", "left")
+    inst = (
+        inst.withColumn("deadline", F.col("due_date") + F.expr(f"INTERVAL {LATE_DAYS} DAYS"))
+        .withColumn("missed", F.coalesce(F.col("first_paid") > F.col("deadline"), F.lit(True)).cast("int"))
+        .withColumn("late", F.when(F.col("first_paid").isNotNull(), F.col("missed")))
+        .withColumn("period", _period(F.col("due_date")))
+    )
     known = inst.select(
         "supplier_id",
-        (_period(deadline) + 1).alias("period"),
-        F.coalesce(F.col("first_paid") > deadline, F.lit(True)).cast("int").alias("was_late"),
-        days_between(F.col("due_date"), F.least(F.col("first_paid"), deadline)).alias("delay"),
-    )
-    per_period = known.groupBy("supplier_id", "period").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("was_late").alias("late_n"), F.sum("delay").alias("delay_sum")
+        (_period(F.col("deadline")) + 1).alias("period"),
+        F.lit(1).alias("n"),
+        "missed",
+        days_between(F.col("due_date"), F.least("first_paid", "deadline")).alias("delay"),
     )
+    # Periods to score have a row as well, so that each installment finds its history by equality.
+    asked = inst.select("supplier_id", "period", F.lit(0).alias("n"), F.lit(0).alias("missed"), F.lit(0.0).alias("delay"))
+    sums = [F.sum(c).alias(c) for c in ("n", "missed", "delay")]
     upto = Window.partitionBy("supplier_id").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
-    history = per_period.select(
-        "supplier_id",
-        "period",
-        F.sum("n").over(upto).alias("hist_n"),
-        F.sum("late_n").over(upto).alias("hist_late"),
-        F.sum("delay_sum").over(upto).alias("hist_delay"),
+    history = known.unionByName(asked).groupBy("supplier_id", "period").agg(*sums).select(
+        "supplier_id", "period", *(F.sum(c).over(upto).alias(f"hist_{c}") for c in ("n", "missed", "delay"))
     )
-    # Each installment takes the latest history row at or before its period.
-    keyed = inst.select("installment_id", "supplier_id", "period").join(
-        history.withColumnRenamed("period", "hist_period"), "supplier_id", "left"
-    ).where(F.col("hist_period").isNull() | (F.col("hist_period") <= F.col("period")))
-    latest = Window.partitionBy("installment_id").orderBy(F.col("hist_period").desc_nulls_last())
-    picked = keyed.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "supplier_id", "period")
-    out = inst.join(picked, "installment_id", "left")
-    prior = 0.3
     n = F.coalesce(F.col("hist_n"), F.lit(0)).cast("double")
-    return out.select(
+    prior = F.lit(PRIOR_RATE * PRIOR_WEIGHT)
+    return inst.join(history, ["supplier_id", "period"], "left").select(
         "installment_id",
         "supplier_id",
         "due_date",
+        "deadline",
+        "missed",
         "late",
-        ((F.coalesce("hist_late", F.lit(0)) + F.lit(prior * PRIOR_WEIGHT)) / (n + F.lit(PRIOR_WEIGHT))).alias("f_late_rate"),
+        ((F.coalesce("hist_missed", F.lit(0)) + prior) / (n + F.lit(PRIOR_WEIGHT))).alias("f_late_rate"),
         (F.coalesce("hist_delay", F.lit(0.0)) / F.greatest(n, F.lit(1.0))).alias("f_mean_delay"),
         F.log1p(n).alias("f_history"),
-        F.coalesce(days_between(F.col("doc_date"), F.col("due_date")), F.lit(0.0)).alias("f_term"),
-        F.log1p(F.greatest(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("f_amount"),
-        F.coalesce(F.col("installment_no"), F.lit(1)).cast("double").alias("f_installment_no"),
-        (F.dayofmonth("due_date") >= 28).cast("double").alias("f_month_end"),
     )
 
 
@@ -115,19 +100,20 @@ def late_payment_risk(
 ) -> DataFrame:
     """Probability that each installment due in [score_from, score_to) is paid > 30 days late.
 
-    Trains on the labelled installments due before ``score_from``.
+    Trains on the installments whose deadline passed before ``score_from``, so
+    no payment after that date is looked at.
     """
     feats = installment_features(t, company_id)
-    train = feats.where((F.col("due_date") < ts_lit(score_from)) & F.col("late").isNotNull())
+    train = feats.where(F.col("deadline") < ts_lit(score_from))
     score = feats.where((F.col("due_date") >= ts_lit(score_from)) & (F.col("due_date") < ts_lit(score_to)))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="late", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="missed", regParam=0.01, maxIter=50),
         ]
     )
-    model = pipeline.fit(train.withColumn("late", F.col("late").cast("double")))
+    model = pipeline.fit(train.withColumn("missed", F.col("missed").cast("double")))
     scored = model.transform(score)
     return scored.select("installment_id", vector_to_array("probability")[1].alias("late_probability"))
 
@@ -135,27 +121,34 @@ def late_payment_risk(
 def payment_date_forecast(balances: DataFrame, t: Tables, company_id: int, as_of: dt.datetime) -> DataFrame:
     """Expected payment date of each open installment at the cutoff.
 
-    The expected delay is the supplier's approximate median delay between
-    due date and first payment over installments paid before the cutoff
-    (the company-wide median when the supplier has no history); the
-    forecast is the due date plus that delay, never before the day after
-    the cutoff.
+    The expected delay is the approximate median delay between due date and
+    first payment of the supplier's installments that were paid before the
+    cutoff and were still unpaid when as late as this one is now, in the steps
+    of :data:`AGE_STEPS`.  Without any, those of the whole company count, and
+    then the installment's own age.  The forecast is the due date plus that
+    delay, never before the day after the cutoff.
     """
+
+    def steps_passed(days: F.Column) -> F.Column:
+        return sum(F.when(days > step, 1).otherwise(0) for step in AGE_STEPS)
+
     paid = (
         valued_installments(t, company_id, gated=False)
         .select("installment_id", "supplier_id", "due_date")
-        .join(first_payments(t, company_id), "installment_id")
+        .join(first_payments(t), "installment_id")
         .where((F.col("first_paid") <= ts_lit(as_of)) & F.col("due_date").isNotNull())
         .withColumn("delay", days_between(F.col("due_date"), F.col("first_paid")))
+        .select("supplier_id", "delay", F.explode(F.sequence(F.lit(0), steps_passed(F.col("delay")))).alias("step"))
     )
-    per_supplier = paid.groupBy("supplier_id").agg(F.percentile_approx("delay", 0.5, 1000).alias("supplier_delay"))
-    overall = paid.agg(F.percentile_approx("delay", 0.5, 1000).alias("overall_delay")).withColumn("_one", F.lit(1))
-    open_ = balances.where(F.col("open") > 0).select("installment_id", "supplier_id", "due_date", "open")
+    median = F.percentile_approx("delay", 0.5, 1000)
+    per_supplier = paid.groupBy("supplier_id", "step").agg(median.alias("supplier_delay"))
+    overall = paid.groupBy("step").agg(median.alias("overall_delay"))
+    age = F.coalesce(days_between(F.col("due_date"), ts_lit(as_of)), F.lit(0.0))
+    open_ = balances.where(F.col("open") > 0).select("installment_id", "supplier_id", "due_date", "open", steps_passed(age).alias("step"))
     rows = (
-        open_.join(per_supplier, "supplier_id", "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(overall), "_one")
-        .withColumn("expected_delay_days", F.coalesce("supplier_delay", "overall_delay", F.lit(0.0)))
+        open_.join(per_supplier, ["supplier_id", "step"], "left")
+        .join(F.broadcast(overall), "step", "left")
+        .withColumn("expected_delay_days", F.coalesce("supplier_delay", "overall_delay", F.greatest(age, F.lit(0.0))))
     )
     base = F.coalesce(F.col("due_date"), ts_lit(as_of))
     expected = F.date_add(base.cast("date"), F.round(F.col("expected_delay_days")).cast("int"))
@@ -180,7 +173,8 @@ def charge_amount_anomalies(t: Tables, threshold: float = 3.5, min_group: int =
     group's approximate median and median absolute deviation; groups with
     fewer than ``min_group`` charges or no spread are not judged.
     """
-    valued = valued_installments(t, None)
+    # Dealt out again after the join, so that the installments of one charge are summed in many tasks.
+    valued = valued_installments(t, None).repartition("installment_id")
     charges = valued.groupBy("charge_id", "company_id", "supplier_id", "doc_type_id").agg(
         F.when(F.count("amount_local") == F.count("*"), F.sum("amount_local")).cast(AMOUNT).alias("amount")
     ).where(F.col("amount").isNotNull())

@@ -7,7 +7,7 @@ installment and its charge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payables.functions.dates import days_between, month_start
@@ -72,24 +72,28 @@ def late_payment_lines(lines: DataFrame) -> DataFrame:
 def payment_terms_profile(t: Tables, company_id: int) -> DataFrame:
     """Per supplier: count, exact median and maximum of granted terms in days.
 
-    ``median`` is exact; Spark keeps a value-to-count map per group, and
-    terms take few distinct values, so the state stays small.
+    Equal terms are counted first; the median is where the counts, in order of
+    the term, reach the middle.
     """
     charges = t.charges.where(F.col("company_id") == company_id).select("charge_id", "supplier_id", "doc_date")
     rows = charges.join(t.installments, "charge_id").where(
         F.col("due_date").isNotNull() & F.col("doc_date").isNotNull()
     )
     rows = rows.withColumn("term", days_between(F.col("doc_date"), F.col("due_date")))
-    return rows.groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("installments"),
-        F.median("term").alias("median_term_days"),
-        F.max("term").alias("max_term_days"),
+    counts = rows.groupBy("supplier_id", "term").agg(F.count(F.lit(1)).alias("n"))
+    supplier = Window.partitionBy("supplier_id")
+    counts = counts.withColumn("reached", F.sum("n").over(supplier.orderBy("term"))).withColumn("all", F.sum("n").over(supplier))
+    lower = F.min(F.when(F.col("reached") * 2 >= F.col("all"), F.col("term")))
+    upper = F.min(F.when(F.col("reached") * 2 > F.col("all"), F.col("term")))
+    return counts.groupBy("supplier_id").agg(
+        F.sum("n").alias("installments"), ((lower + upper) / 2).alias("median_term_days"), F.max("term").alias("max_term_days")
     )
 
 
 def payment_cycle_times(t: Tables, company_id: int) -> DataFrame:
     """Fully paid charges with the days from the document date to the last payment."""
-    valued = valued_installments(t, company_id)
+    # Dealt out again after the join, so that the installments of one charge are summed in many tasks.
+    valued = valued_installments(t, company_id).repartition("installment_id")
     charge_value = valued.groupBy("charge_id", "supplier_id", "doc_date").agg(
         F.sum("amount_local").cast(AMOUNT).alias("value"),
         F.count(F.when(F.col("amount_local").isNull(), F.lit(1))).alias("_nulls"),
@@ -113,7 +117,8 @@ def vat_by_month(t: Tables) -> DataFrame:
     companies = t.companies.select("company_id", "local_currency_id")
     rows = t.charges.join(F.broadcast(companies), "company_id", "left").join(t.installments, "charge_id")
     factor = local_factor(F.col("currency_id"), F.col("local_currency_id"), F.col("exchange_rate"), F.col("foreign_rate"))
-    rows = rows.withColumn("vat_local", converted(F.col("vat"), factor))
+    # Dealt out again after the join, so that the installments of one charge are summed in many tasks.
+    rows = rows.withColumn("vat_local", converted(F.col("vat"), factor)).repartition("installment_id")
     return rows.groupBy("company_id", month_start(F.col("doc_date")).alias("month")).agg(
         F.countDistinct("charge_id").alias("charges"),
         F.coalesce(F.sum("vat_local"), F.lit(0)).cast(AMOUNT).alias("vat_local"),

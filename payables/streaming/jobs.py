@@ -3,8 +3,8 @@
 Each job reads its source tables as file streams in file order, keeps its
 state in checkpoints under one job folder, and runs until the available
 input is consumed (``availableNow``); run again, it resumes from its
-checkpoints.  Results are kept as Parquet folders that the job rewrites on
-every micro-batch from the streaming aggregate's state.
+checkpoints.  Each micro-batch adds the totals that it changed to the result,
+where the latest total of a key counts.
 """
 
 from __future__ import annotations
@@ -15,30 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payables.functions.storage import is_folder
 from payables.functions.money import AMOUNT, converted, gate, local_factor, nz
+from payables.functions.storage import exists, is_folder
 from payables.sources.tables import SCHEMAS, table_path
-from payables.streaming.matching import match_details
-
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("installment_id", T.LongType()),
-        T.StructField("paid_local", T.DecimalType(15, 2)),
-    ]
-)
-PAYMENT_HEADER_SCHEMA = T.StructType([T.StructField("supplier_id", T.LongType()), T.StructField("company_id", T.LongType())])
-CHARGE_HEADER_SCHEMA = T.StructType(
-    [
-        T.StructField("company_id", T.LongType()),
-        T.StructField("supplier_id", T.LongType()),
-        T.StructField("doc_type_id", T.LongType()),
-        T.StructField("currency_id", T.LongType()),
-        T.StructField("exchange_rate", T.DecimalType(10, 6)),
-        T.StructField("foreign_rate", T.DecimalType(10, 6)),
-    ]
-)
-INSTALLMENT_SCHEMA = T.StructType([T.StructField("principal", T.DecimalType(15, 2)), T.StructField("vat", T.DecimalType(15, 2))])
-
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A table read as a file stream, one file per micro-batch, oldest first.
@@ -63,8 +42,17 @@ def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     )
 
 
-def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet sink (exactly once) until the input is consumed."""
+def match_details(headers: DataFrame, details: DataFrame, key: str, detail_id: str) -> DataFrame:
+    """Each detail row with its header, as soon as both have arrived, in either order.
+
+    Details that arrive again are dropped by ``detail_id``.  There is no
+    watermark: headers and details wait for each other however long it takes.
+    """
+    return details.dropDuplicates([detail_id]).join(headers, key)
+
+
+def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Append a stream to a Parquet sink (exactly once) until the input is consumed; return the sink as a stream."""
     query = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -74,67 +62,51 @@ def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> None:
         .start()
     )
     query.awaitTermination()
+    return stream.sparkSession.readStream.schema(stream.schema).parquet(sink)
 
 
-def _run_aggregate(aggregate: DataFrame, result: str, checkpoint: str) -> None:
-    """Maintain a streaming aggregate and rewrite its full result after each batch."""
+def _run_aggregate(aggregate: DataFrame, keys: list[str], result: str, checkpoint: str) -> DataFrame:
+    """Bring a streaming aggregate up to date and return the latest row of each key."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.write.mode("overwrite").parquet(f"{result}/batch={epoch_id}")
 
     query = (
-        aggregate.writeStream.outputMode("complete")
+        aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    spark = aggregate.sparkSession
+    schema = T.StructType([*aggregate.schema.fields, T.StructField("batch", T.LongType())])
+    changes = spark.read.schema(schema).parquet(result) if exists(spark, result) else spark.createDataFrame([], schema)
+    values = [c for c in aggregate.columns if c not in keys]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest")).select(*keys, "latest.*")
 
 
-def _valid(applied: str = "applied", voided: str = "voided") -> F.Column:
-    return (F.col(applied) == 1) & (F.col(voided) == 0)
-
-
-def _paid_lines_stream(spark: SparkSession, location: str, keep: F.Column) -> DataFrame:
-    headers = read_stream(spark, location, "payments")
-    lines = read_stream(spark, location, "payment_lines")
-    return match_details(
-        headers, lines, "payment_id", "line_id", ["supplier_id", "company_id"], ["installment_id", "paid_local"], keep
-    )
+def _valid() -> F.Column:
+    return (F.col("applied") == 1) & (F.col("voided") == 0)
 
 
-def _read_matched(spark: SparkSession, sink: str, header_schema, detail_schema) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("key", T.LongType()),
-            T.StructField("detail_id", T.LongType()),
-            T.StructField("header", T.StringType()),
-            T.StructField("detail", T.StringType()),
-        ]
-    )
-    raw = spark.readStream.schema(schema).parquet(sink)
-    return raw.select(
-        "key",
-        "detail_id",
-        F.from_json("header", header_schema).alias("h"),
-        F.from_json("detail", detail_schema).alias("d"),
-    )
+def _paid_lines(spark: SparkSession, location: str, keep: F.Column) -> DataFrame:
+    headers = read_stream(spark, location, "payments").where(keep).select("payment_id", "supplier_id")
+    lines = read_stream(spark, location, "payment_lines").select("line_id", "payment_id", "installment_id", "paid_local")
+    return match_details(headers, lines, "payment_id", "line_id")
 
 
 def installment_paid(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Running total paid per installment from valid payment lines (any company)."""
-    lines_sink = os.path.join(root, "valid_lines")
-    _run_to_sink(_paid_lines_stream(spark, location, _valid()), lines_sink, os.path.join(root, "_chk", "match"))
-    matched = _read_matched(spark, lines_sink, PAYMENT_HEADER_SCHEMA, LINE_SCHEMA)
+    lines = _run_to_sink(
+        _paid_lines(spark, location, _valid()), os.path.join(root, "valid_lines"), os.path.join(root, "_chk", "match")
+    )
     totals = (
-        matched.where(F.col("d.installment_id").isNotNull())
-        .groupBy(F.col("d.installment_id").alias("installment_id"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(nz(F.col("d.paid_local"))).cast(AMOUNT).alias("paid_local_total"))
+        lines.where(F.col("installment_id").isNotNull())
+        .groupBy("installment_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(nz(F.col("paid_local"))).cast(AMOUNT).alias("paid_local_total"))
     )
-    result = os.path.join(root, "installment_paid")
-    _run_aggregate(totals, result, os.path.join(root, "_chk", "totals"))
-    return spark.read.parquet(result)
+    return _run_aggregate(totals, ["installment_id"], os.path.join(root, "installment_paid"), os.path.join(root, "_chk", "totals"))
 
 
 def daily_payments(spark: SparkSession, location: str, root: str) -> DataFrame:
@@ -147,32 +119,26 @@ def daily_payments(spark: SparkSession, location: str, root: str) -> DataFrame:
     counts = payments.groupBy("company_id", F.col("doc_date").cast("date").alias("pay_day")).agg(
         F.count(F.lit(1)).alias("payments")
     )
-    result = os.path.join(root, "daily_payments")
-    _run_aggregate(counts, result, os.path.join(root, "_chk", "daily"))
-    return spark.read.parquet(result)
+    return _run_aggregate(
+        counts, ["company_id", "pay_day"], os.path.join(root, "daily_payments"), os.path.join(root, "_chk", "daily")
+    )
 
 
 def supplier_open_balance(spark: SparkSession, location: str, root: str, company_id: int = 100) -> DataFrame:
     """A company's charged, paid and open amounts per supplier, from four streams."""
     company = F.col("company_id") == F.lit(company_id)
-    charges = read_stream(spark, location, "charges")
-    installments = read_stream(spark, location, "installments")
-    valued_sink = os.path.join(root, "charge_installments")
-    _run_to_sink(
-        match_details(
-            charges,
-            installments,
-            "charge_id",
-            "installment_id",
-            [f.name for f in CHARGE_HEADER_SCHEMA.fields],
-            ["principal", "vat"],
-            company,
-        ),
-        valued_sink,
+    charges = read_stream(spark, location, "charges").where(company).select(
+        "charge_id", "company_id", "supplier_id", "doc_type_id", "currency_id", "exchange_rate", "foreign_rate"
+    )
+    installments = read_stream(spark, location, "installments").select("installment_id", "charge_id", "principal", "vat")
+    inst = _run_to_sink(
+        match_details(charges, installments, "charge_id", "installment_id"),
+        os.path.join(root, "charge_installments"),
         os.path.join(root, "_chk", "charges"),
     )
-    paid_sink = os.path.join(root, "company_lines")
-    _run_to_sink(_paid_lines_stream(spark, location, company & _valid()), paid_sink, os.path.join(root, "_chk", "lines"))
+    lines = _run_to_sink(
+        _paid_lines(spark, location, company & _valid()), os.path.join(root, "company_lines"), os.path.join(root, "_chk", "lines")
+    )
 
     ctx = (
         spark.read.schema(SCHEMAS["companies"]).parquet(table_path(location, "companies"))
@@ -183,21 +149,19 @@ def supplier_open_balance(spark: SparkSession, location: str, root: str, company
             F.coalesce("fx_doc_type_id", F.lit(0).cast("bigint")).alias("fx_doc_type_id"),
         )
     )
-    inst = _read_matched(spark, valued_sink, CHARGE_HEADER_SCHEMA, INSTALLMENT_SCHEMA).select("h.*", "d.*")
     inst = inst.join(F.broadcast(ctx), "company_id")
     factor = local_factor(F.col("currency_id"), F.col("local_currency_id"), F.col("exchange_rate"), F.col("foreign_rate"))
     amount = converted(F.col("principal") + F.col("vat"), factor)
     is_fx = F.col("doc_type_id") == F.col("fx_doc_type_id")
     amount = gate(amount, is_fx, F.col("currency_id") == F.col("local_currency_id"))
-    charged = inst.select("supplier_id", amount.alias("charged"), F.lit(0).cast(AMOUNT).alias("paid"))
-    paid = _read_matched(spark, paid_sink, PAYMENT_HEADER_SCHEMA, LINE_SCHEMA).select(
-        F.col("h.supplier_id").alias("supplier_id"), F.lit(0).cast(AMOUNT).alias("charged"), nz(F.col("d.paid_local")).alias("paid")
-    )
+    zero = F.lit(0).cast(AMOUNT)
+    charged = inst.select("supplier_id", amount.alias("charged"), zero.alias("paid"))
+    paid = lines.select("supplier_id", zero.alias("charged"), nz(F.col("paid_local")).alias("paid"))
     totals = charged.unionByName(paid).groupBy("supplier_id").agg(
         F.coalesce(F.sum("charged"), F.lit(0)).cast(AMOUNT).alias("charged"),
         F.coalesce(F.sum("paid"), F.lit(0)).cast(AMOUNT).alias("paid"),
     )
-    result = os.path.join(root, "supplier_open_balance")
-    _run_aggregate(totals, result, os.path.join(root, "_chk", "balances"))
-    out = spark.read.parquet(result)
+    out = _run_aggregate(
+        totals, ["supplier_id"], os.path.join(root, "supplier_open_balance"), os.path.join(root, "_chk", "balances")
+    )
     return out.select("supplier_id", "charged", "paid", (F.col("charged") - F.col("paid")).cast(AMOUNT).alias("open"))

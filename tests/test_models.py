@@ -18,6 +18,39 @@ def test_late_payment_model_beats_chance_on_held_out_half_year(spark, data_root)
     assert auc >= 0.62
 
 
+def test_labels_and_history_use_nothing_later_than_their_date(spark):
+    t = golden_tables(spark)
+    feats = {r.installment_id: r for r in models.installment_features(t, 100).collect()}
+    # Installment 11 was due on 31 May and paid a day later; 21 was due on 1 March, and its only payment is void.
+    assert (feats[11].missed, feats[11].late) == (0, 0)
+    assert (feats[21].missed, feats[21].late) == (1, None)
+    # Deadlines that passed in the first half of the year are history from the second half on.
+    assert feats[11].f_history == 0 and feats[41].f_history > 0 and feats[41].f_late_rate > feats[11].f_late_rate
+
+
+def test_forecast_takes_into_account_how_late_an_installment_is(spark):
+    t = golden_tables(spark)
+    day = dt.datetime(2023, 1, 1)
+    # Made-up history of supplier 1: six installments paid 5 days late, three paid 100 days late.
+    delays = [5] * 6 + [100] * 3
+    frames = t.as_dict() | {
+        "charges": spark.createDataFrame([(900, 100, 1, 1, 1, "X", 1, None, day, None, None, D("1"), D("1"))], t.charges.schema),
+        "installments": spark.createDataFrame([(i, 900, i, day, D(10), D(0)) for i in range(9)], t.installments.schema),
+        "payments": spark.createDataFrame(
+            [(i, 100, 1, 6, 1, "P", i, day + dt.timedelta(days=d), None, None, 1, 0) for i, d in enumerate(delays)], t.payments.schema
+        ),
+        "payment_lines": spark.createDataFrame([(i, i, i, D(10), None) for i in range(9)], t.payment_lines.schema),
+    }
+    as_of = dt.datetime(2024, 6, 30)
+    due = {1: as_of + dt.timedelta(days=10), 2: as_of - dt.timedelta(days=50), 3: as_of - dt.timedelta(days=400)}
+    balances = spark.createDataFrame([(i, 1, d, D(1)) for i, d in due.items()], "installment_id long, supplier_id long, due_date timestamp_ntz, open decimal(18,2)")
+    got = {r.installment_id: r for r in models.payment_date_forecast(balances, t.__class__(**frames), 100, as_of).collect()}
+    assert {i: r.expected_delay_days for i, r in got.items()} == {1: 5, 2: 100, 3: 400}
+    assert got[1].forecast_date == dt.date(2024, 7, 15)
+    assert got[2].forecast_date == dt.date(2024, 8, 19)
+    assert got[3].forecast_date == dt.date(2024, 7, 1)
+
+
 def test_anomaly_flags_an_injected_outlier(spark):
     t = golden_tables(spark)
     # Made-up charges for the test: ten ordinary invoices of one supplier and one huge one.

@@ -1,5 +1,6 @@
 import datetime as dt
 import uuid
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from payables.params import Params
 from payables.plans import analysis, catalog, reports, snapshots
 from payables.plans.entity_groups import supplier_entity_groups, supplier_links
 from payables.session import scratch_path
-from payables.sources.tables import load_tables
+from payables.sources.tables import SCHEMAS, load_tables
 from payables.streaming import jobs
 from tests.conftest import rows_of
 
@@ -76,12 +77,42 @@ def test_entity_groups_match_union_find(spark, data_root):
     assert got == expected
 
 
-def test_streaming_restart_neither_loses_nor_repeats(spark, data_root):
-    location = f"{data_root}/sf0.001"
-    root = scratch_path(spark, "test-stream", uuid.uuid4().hex)
-    first = rows_of(jobs.installment_paid(spark, location, root))
-    again = rows_of(jobs.installment_paid(spark, location, root))
-    assert first == again and len(first) > 0
+def test_streams_match_lines_and_headers_in_any_order_over_restarts(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+
+    def arrive(table, rows):
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    def payment(payment_id, voided=0, company=100):
+        return (payment_id, company, 7, 6, 1, "P", payment_id, day, day, None, 1, voided)
+
+    def paid():
+        rows = jobs.installment_paid(spark, f"file://{tmp_path}", f"file://{tmp_path}/state").collect()
+        return {r.installment_id: (r.lines, r.paid_local_total) for r in rows}
+
+    # Made-up payments: 1 is there from the start, 2 comes after its lines, 3 is void.
+    arrive("payments", [payment(1), payment(3, voided=1)])
+    arrive("payment_lines", [(10, 1, 50, D(5), None), (20, 2, 50, D(7), None), (21, 2, 60, None, None), (30, 3, 50, D(9), None)])
+    assert paid() == {50: (1, D(5))}
+    arrive("payments", [payment(2)])
+    arrive("payment_lines", [(10, 1, 50, D(5), None), (11, 1, None, D(1), None)])
+    assert paid() == {50: (2, D(12)), 60: (1, D(0))}
+    assert paid() == {50: (2, D(12)), 60: (1, D(0))}
+
+
+def test_late_payments_change_the_count_of_their_day(spark, tmp_path):
+    def arrive(payment_id, day):
+        row = (payment_id, 100, 7, 6, 1, "P", payment_id, dt.datetime(2024, 1, day, 9), None, None, 1, 0)
+        spark.createDataFrame([row], SCHEMAS["payments"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/payments.parquet")
+
+    def counts():
+        return {r.pay_day.day: r.payments for r in jobs.daily_payments(spark, str(tmp_path), f"{tmp_path}/state").collect()}
+
+    arrive(1, day=2)
+    arrive(2, day=20)
+    assert counts() == {2: 1, 20: 1}
+    arrive(3, day=2)
+    assert counts() == {2: 2, 20: 1}
 
 
 def test_ingest_validation_fails_on_schema_mismatch(spark, data_root, tmp_path):
