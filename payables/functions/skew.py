@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payables.functions.storage import WorkingTables
+
 #: Parts into which the rows of one key are dealt.
 KEY_PARTS = 8
 
@@ -29,11 +31,12 @@ LISTED_KEYS = 2_000_000
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """``rows`` whose ``key`` is not in ``unwanted``; rows with a NULL key stay.
 
-    The unwanted keys are counted first.  Up to :data:`LISTED_KEYS` they go to
-    every task and wide rows stay where they are; beyond it both sides are
-    shuffled.
+    The unwanted keys are written and counted first, so that what finds them
+    runs once.  Up to :data:`LISTED_KEYS` they go to every task and wide rows
+    stay where they are; beyond it both sides are shuffled.
     """
     listed = unwanted.select(key).where(F.col(key).isNotNull()).distinct()
+    listed = WorkingTables(rows.sparkSession, "unwanted").save(listed, "keys")
     if listed.count() <= LISTED_KEYS:
         listed = F.broadcast(listed)
     return rows.join(listed, key, "left_anti").select(rows.columns)
