@@ -50,6 +50,11 @@ def _in_range(days: Column, low, high) -> Column:
     return days.between(low, high)
 
 
+def bucket_name(days: Column) -> Column:
+    """Name of the bucket that holds ``days``; NULL where none does."""
+    return F.coalesce(*[F.when(_in_range(days, lo, hi), F.lit(name)) for name, lo, hi in OVERDUE_BUCKETS + UPCOMING_BUCKETS])
+
+
 def _bucket_sum(cond: Column) -> Column:
     """Sum of ``amount + paid`` over rows meeting ``cond``; NULL amounts add nothing."""
     value = F.col("amount") + F.col("paid")

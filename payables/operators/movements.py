@@ -220,6 +220,9 @@ def charge_movements(t: Tables, p: Params, companies: DataFrame | None = None) -
         "installment_id",
         "installment_no",
         _reporting_amount(p.currency).alias("amount"),
+        "amount_local",
+        "amount_foreign",
+        "created_at",
     )
 
 
@@ -250,6 +253,9 @@ def payment_movements(t: Tables, p: Params, companies: DataFrame | None = None)
         "installment_id",
         F.lit(None).cast("int").alias("installment_no"),
         _reporting_amount(p.currency).alias("amount"),
+        "amount_local",
+        "amount_foreign",
+        "created_at",
     )
 
 

@@ -23,9 +23,11 @@ from payables.plans import (
     audits,
     entity_groups,
     models,
+    month_end_changes,
     payment_behaviour,
     reports,
     snapshots,
+    supplier_accounts,
 )
 from payables.session import scratch_path
 from payables.sources import ingest
@@ -78,6 +80,14 @@ def aging_report(spark: SparkSession, location: str) -> DataFrame:
     return reports.aging_report(load_tables(spark, location), BASE)
 
 
+def aging_report_ordered(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ordered_report(aging_report(spark, location))
+
+
+def aging_report_by_currency(spark: SparkSession, location: str) -> DataFrame:
+    return reports.aging_report_by_currency(load_tables(spark, location), BASE)
+
+
 def aging_report_posted(spark: SparkSession, location: str) -> DataFrame:
     return reports.aging_report_posted(load_tables(spark, location), BASE, journal_company_id=100)
 
@@ -532,6 +542,33 @@ def dpo_monthly(spark: SparkSession, location: str) -> DataFrame:
     return snapshots.dpo_monthly(load_tables(spark, location), BASE, DATA_START, DATA_END)
 
 
+def aging_roll_rates(spark: SparkSession, location: str) -> DataFrame:
+    return month_end_changes.aging_roll_rates(load_tables(spark, location), BASE, DATA_START, DATA_END)
+
+
+def month_end_restatement(spark: SparkSession, location: str) -> DataFrame:
+    return month_end_changes.month_end_restatement(load_tables(spark, location), BASE, DATA_START, DATA_END)
+
+
+# ------------------------------------------------------------ supplier accounts
+
+
+def supplier_statement_as_of(spark: SparkSession, location: str) -> DataFrame:
+    return supplier_accounts.supplier_statement(ap_ledger(spark, location), dt.datetime(2024, 1, 1), BASE.as_of)
+
+
+def payment_run_proposal(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+    """Proposed payments for 2024-07-15; the due installments behind them are written to ``state``."""
+    t = load_tables(spark, location)
+    folder = f"{_run_folder(spark, 'payment_run', state)}/due_installments"
+    supplier_accounts.due_installments(_balances(t), dt.date(2024, 7, 15)).write.mode("overwrite").parquet(folder)
+    return supplier_accounts.payment_run_proposal(spark.read.parquet(folder), settlement.unassigned_debits(_payments(t)))
+
+
+def fx_revaluation(spark: SparkSession, location: str) -> DataFrame:
+    return supplier_accounts.fx_revaluation(load_tables(spark, location), BASE, fx_difference_type=5)
+
+
 # ------------------------------------------------------------ streaming
 
 

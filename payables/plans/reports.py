@@ -39,6 +39,21 @@ def aging_report(t: Tables, p: Params) -> DataFrame:
     return drop_settled(aging_groups(t, p)).select(*REPORT_COLUMNS)
 
 
+def ordered_report(report: DataFrame) -> DataFrame:
+    """A report in the order in which its readers get it: by supplier."""
+    return report.orderBy("supplier_id")
+
+
+def aging_report_by_currency(t: Tables, p: Params) -> DataFrame:
+    """The aging report with documents of different currencies kept apart.
+
+    Amounts stay in the reporting currency.  An installment and all payments on
+    it count under the charge's currency, debits under that of their payment.
+    """
+    groups = aging_measures(report_items(t, p), ["currency_id", *REPORT_KEY])
+    return drop_settled(groups).select("currency_id", *REPORT_COLUMNS)
+
+
 def aging_report_posted(t: Tables, p: Params, journal_company_id: int = 100) -> DataFrame:
     """The posted variant: local currency, journal date shown, journals of one company.
 

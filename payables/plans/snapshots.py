@@ -79,7 +79,7 @@ def merge_ledger_snapshot(spark: SparkSession, root: str, ledger: DataFrame, as_
 # ---------------------------------------------------------------- month-end totals
 
 
-def _month_index(ts: F.Column, first: dt.date, strict: bool) -> F.Column:
+def month_index(ts: F.Column, first: dt.date, strict: bool) -> F.Column:
     """Index of the first month end at 00:00 that is >= ``ts`` (``>`` when ``strict``).
 
     Month 0 is the month of ``first``; the cutoff of month ``m`` is its last
@@ -101,9 +101,9 @@ def _atoms(charges: DataFrame, payments: DataFrame, first: dt.date, n: int) -> D
         *key,
         "installment_id",
         F.col("amount").alias("v"),
-        _month_index(F.col("effective_date"), first, strict=False).alias("m_c"),
+        month_index(F.col("effective_date"), first, strict=False).alias("m_c"),
         F.when(F.col("due_date").isNull(), None)
-        .otherwise(_month_index(F.col("due_date"), first, strict=True))
+        .otherwise(month_index(F.col("due_date"), first, strict=True))
         .alias("m_due"),
     )
 
@@ -134,7 +134,7 @@ def _atoms(charges: DataFrame, payments: DataFrame, first: dt.date, n: int) -> D
         *[F.col(k).alias(f"p_{k}") for k in key],
         "installment_id",
         nz(F.col("amount")).alias("a"),
-        _month_index(F.col("effective_date"), first, strict=False).alias("m_p"),
+        month_index(F.col("effective_date"), first, strict=False).alias("m_p"),
     )
     charge_info = c.select(*[F.col(k).alias(f"c_{k}") for k in key], "installment_id", "v", "m_c", "m_due")
     named = lines.where(F.col("installment_id").isNotNull()).join(charge_info, "installment_id", "left")
@@ -239,8 +239,8 @@ def charged_in_window(t: Tables, p: Params, first: dt.date, last: dt.date, days:
     rows = charge_movements(t, horizon).where(F.col("amount").isNotNull())
     shifted = F.col("effective_date") + F.expr(f"INTERVAL {days} DAYS")
     spans = rows.select(
-        F.greatest(_month_index(F.col("effective_date"), first, strict=False), F.lit(0)).alias("start"),
-        _month_index(shifted, first, strict=False).alias("end"),
+        F.greatest(month_index(F.col("effective_date"), first, strict=False), F.lit(0)).alias("start"),
+        month_index(shifted, first, strict=False).alias("end"),
         "amount",
     ).where((F.col("start") < F.col("end")) & (F.col("start") < n))
     deltas = spans.select(F.col("start").alias("m"), "amount").unionByName(
