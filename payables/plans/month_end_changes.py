@@ -37,26 +37,28 @@ def aging_roll_rates(t: Tables, p: Params, first: dt.date, last: dt.date) -> Dat
         .groupBy("company_id", "installment_id", entry.alias("month"))
         .agg(F.sum(nz(F.col("amount"))).cast(AMOUNT).alias("paid"))
     )
-    # At most one element per month end.
-    paid = monthly.groupBy("company_id", "installment_id").agg(
-        F.collect_list(F.struct("month", "paid")).alias("payments"),
-        F.max("month").alias("last_paid"),
-        F.sum("paid").alias("paid_total"),
-    )
     installments = charge_movements(t, horizon).where(F.col("amount").isNotNull())
-    installments = installments.withColumn("entry", entry).join(paid, ["company_id", "installment_id"], "left")
-    final = F.when(F.col("amount") == nz(F.col("paid_total")), F.greatest("entry", "last_paid")).otherwise(F.lit(len(ends) - 1))
-    start = F.greatest("entry", F.lit(1))
-    # The month after the final one would only go from settled to settled.
-    followed = installments.withColumn("until", final).where(start <= F.col("until")).select(
-        "amount", "due_date", "entry", "payments", F.explode(F.sequence(start, F.col("until"))).alias("month")
+    installments = installments.select("company_id", "installment_id", "amount", "due_date", entry.alias("entry"))
+    # What is open changes at the entry and with payments: one row per stretch of months, at most one per month end.
+    nothing = F.lit(0).cast(AMOUNT)
+    at_entry = F.struct(F.col("entry").alias("start"), nothing.alias("paid"))
+    at_payment = F.struct(F.greatest("entry", "month").alias("start"), nz(F.col("paid")).alias("paid"))
+    key = ["company_id", "installment_id"]
+    steps = installments.join(monthly, key, "left").select(*key, "amount", "due_date", "entry", F.inline(F.array(at_entry, at_payment)))
+    steps = steps.groupBy(*key, "amount", "due_date", "entry", "start").agg(F.sum("paid").alias("paid"))
+    order = Window.partitionBy(*key).orderBy("start")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = steps.withColumn("open", (F.col("amount") - F.sum("paid").over(upto)).cast(AMOUNT)).select(
+        "due_date",
+        "entry",
+        "start",
+        "open",
+        F.lag("open").over(order).alias("previous"),
+        F.coalesce(F.lead("start").over(order) - 1, F.lit(len(ends) - 1)).alias("end"),
     )
-
-    def open_at(month: F.Column) -> F.Column:
-        upto = F.filter("payments", lambda x: x["month"] <= month)
-        zero = F.lit(0).cast(AMOUNT)
-        total = F.aggregate(upto, zero, lambda acc, x: (acc + x["paid"]).cast(AMOUNT))
-        return F.when(month < F.col("entry"), zero).otherwise(F.col("amount") - F.coalesce(total, zero)).cast(AMOUNT)
+    # After its first month, a settled stretch only goes from settled to settled.
+    begin, end = F.greatest("start", F.lit(1)), F.when(F.col("open") == 0, F.col("start")).otherwise(F.col("end"))
+    followed = stretches.where(begin <= end).withColumn("month", F.explode(F.sequence(begin, end)))
 
     def cutoff(month: F.Column) -> F.Column:
         return F.last_day(F.add_months(F.lit(first), month))
@@ -70,9 +72,13 @@ def aging_roll_rates(t: Tables, p: Params, first: dt.date, last: dt.date) -> Dat
         )
 
     month = F.col("month")
-    moves = followed.withColumn("before", open_at(month - 1)).withColumn("after", open_at(month))
-    moves = moves.select(
-        cutoff(month).alias("as_of"), state(month - 1, "before").alias("from_state"), state(month, "after").alias("to_state"), "before", "after"
+    before = F.when(month == F.col("entry"), nothing).when(month == F.col("start"), F.col("previous")).otherwise(F.col("open"))
+    moves = followed.withColumn("before", before).select(
+        cutoff(month).alias("as_of"),
+        state(month - 1, "before").alias("from_state"),
+        state(month, "open").alias("to_state"),
+        "before",
+        F.col("open").alias("after"),
     )
     return (
         moves.where((F.col("from_state") != "settled") | (F.col("to_state") != "settled"))
