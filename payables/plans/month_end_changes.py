@@ -63,25 +63,27 @@ def aging_roll_rates(t: Tables, p: Params, first: dt.date, last: dt.date) -> Dat
     def cutoff(month: F.Column) -> F.Column:
         return F.last_day(F.add_months(F.lit(first), month))
 
-    def state(month: F.Column, amount: str) -> F.Column:
-        days = days_between(cutoff(month).cast("timestamp_ntz"), F.col("due_date"))
-        return (
-            F.when(month < F.col("entry"), F.lit("new"))
-            .when(F.col(amount) == 0, F.lit("settled"))
-            .otherwise(F.coalesce(bucket_name(days), F.lit("other")))
-        )
+    def state(days: str, amount: str) -> F.Column:
+        return F.when(F.col(amount) == 0, F.lit("settled")).otherwise(F.coalesce(bucket_name(F.col(days)), F.lit("other")))
+
+    def days_from(month: F.Column) -> F.Column:
+        return days_between(cutoff(month).cast("timestamp_ntz"), F.col("due_date"))
 
     month = F.col("month")
     before = F.when(month == F.col("entry"), nothing).when(month == F.col("start"), F.col("previous")).otherwise(F.col("open"))
-    moves = followed.withColumn("before", before).select(
+    is_new = month == F.col("entry")
+    # Filtered by amounts, before the days are worked out, so that each is worked out once.
+    moving = followed.withColumn("before", before).where(is_new | (F.col("before") != 0) | (F.col("open") != 0))
+    dated = moving.withColumn("days_before", days_from(month - 1)).withColumn("days_after", days_from(month))
+    moves = dated.select(
         cutoff(month).alias("as_of"),
-        state(month - 1, "before").alias("from_state"),
-        state(month, "open").alias("to_state"),
+        F.when(is_new, F.lit("new")).otherwise(state("days_before", "before")).alias("from_state"),
+        state("days_after", "open").alias("to_state"),
         "before",
         F.col("open").alias("after"),
     )
     return (
-        moves.where((F.col("from_state") != "settled") | (F.col("to_state") != "settled"))
+        moves
         .groupBy("as_of", "from_state", "to_state")
         .agg(
             F.count(F.lit(1)).alias("installments"),
