@@ -1,28 +1,30 @@
 """Passages that repeat across documents, wherever in a paragraph they stand.
 
 Paragraphs seldom repeat as they are: a passage is quoted in the middle of
-other text.  So every stretch of ``passage_words`` consecutive words is taken as
-a paragraph, and its MinHash is the smallest hash of the runs of ``run_words``
-words in it.  Neighbouring stretches mostly share their smallest run, which
-leaves about one run in thirty to compare.  Two documents that have a stretch
-in common always have its smallest run in common, so one band finds every
-repeated passage; further bands would only add runs of edited ones.
-
-The key of a run is a hash of all of its words in order: an equal key means
-equal words, an edit distance of zero.  Each run stays in the first document
-that has it and is removed from the others.  Runs that follow one another in a
-document belong to one passage; connected components make clusters of them.
+other text.  So every stretch of ``passage_words`` consecutive words is looked
+at, in two steps.
+
+First, each stretch is stood for by its smallest run: of the runs of
+``run_words`` words in it, the one with the smallest hash.  Neighbouring
+stretches mostly share it, which leaves few runs to compare.  Two documents
+that have a stretch in common always have its smallest run in common.
+
+Then the stretches around the shared runs are compared as a whole, so that
+nothing shorter counts and each passage is known from its first word to its
+last.  A stretch stays in the first document that has it and is removed from
+the others.  Every word of a passage so stays in some document.
 """
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payables.functions.components import connected_components
@@ -34,8 +36,19 @@ from payables.llm.texts import map_texts
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a hash that make room for a position, so that the smallest hash also says where it is.
 _PLACE_BITS = np.uint64(24)
+#: Bits of a place that number the word; those above are a checksum of the text, which keeps texts with one id apart.
+_WORD_BITS = 32
 
-_SCHEMA = pa.schema([("id", pa.int64()), ("place", pa.int32()), ("run", pa.int64())])
+_WORD = re.compile(rb"[^ \t\n\r\x0b\x0c]+")
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+_LINKS = pa.list_(pa.struct([("start", pa.int64()), ("first_id", pa.int64()), ("first_place", pa.int64())]))
+_RUNS = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("run", pa.int64())])
+_STRETCHES = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("stretch", pa.int64())])
+_FOUND = pa.schema([("id", pa.int64()), ("shared", _SPANS), ("removed", _SPANS), ("links", _LINKS)])
+_FOUND_DDL = (
+    "id long, shared array<struct<start: long, stop: long>>, removed array<struct<start: long, stop: long>>, "
+    "links array<struct<start: long, first_id: long, first_place: long>>"
+)
 
 
 def run_hashes(words: np.ndarray, run_words: int) -> np.ndarray:
@@ -60,37 +73,112 @@ def smallest_runs(hashes: np.ndarray, stretch: int) -> np.ndarray:
     return np.unique((np.uint64(1) << _PLACE_BITS) - np.uint64(1) - (smallest & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1)))).astype(np.int64)
 
 
+def _word_hashes(text: str) -> np.ndarray:
+    words = text.encode().lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _first_place(text: str) -> int:
+    """The place of the text's first word."""
+    return (xxhash.xxh32_intdigest(text.encode()) >> 2) << _WORD_BITS
+
+
 def _runs(batch, texts, passage_words, run_words):
     ids, places, runs = [], [], []
     stretch = passage_words - run_words + 1
     # Longer texts are cut, with an overlap, where the places would no longer fit.
     part = 1 << int(_PLACE_BITS)
     for document, text in zip(batch.column("id").to_pylist(), texts):
-        words = text.encode().lower().split()
-        hashes = run_hashes(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), run_words)
+        hashes = run_hashes(_word_hashes(text), run_words)
         found = [start + smallest_runs(hashes[start : start + part], stretch) for start in range(0, len(hashes), part - stretch)]
         chosen = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
         # A document without runs keeps a row.
-        ids.append(np.full(max(1, len(chosen)), -1 if document is None else document))
-        places.append(chosen if len(chosen) else [-1])
+        ids.append(np.full(max(1, len(chosen)), document))
+        places.append(_first_place(text) + chosen if len(chosen) else [-1])
         runs.append(hashes[chosen].view(np.int64) if len(chosen) else [0])
     place = np.concatenate(places)
     return {"id": np.concatenate(ids), "place": place, "run": pa.array(np.concatenate(runs), pa.int64(), mask=place < 0)}
 
 
-def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", passage_words: int = 51, run_words: int = 20):
-    """Two tables: all compared runs ``(id, place, run)``, and those that other documents have too.
-
-    The second has ``first_id``, the document in which the run stays.
-    """
+def _stretches(batch, texts, passage_words, run_words):
+    """All stretches that hold one of the runs at ``places``."""
+    ids, places, stretches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    before = np.arange(run_words - passage_words, 1)
+    for document, text, runs in zip(batch.column("id").to_pylist(), texts, batch.column("places")):
+        first = _first_place(text)
+        hashes = run_hashes(_word_hashes(text), passage_words)
+        starts = np.unique(runs.values.to_numpy()[:, None] - first + before)
+        starts = starts[(starts >= 0) & (starts < len(hashes))]
+        ids.append(np.full(len(starts), document))
+        places.append(first + starts)
+        stretches.append(hashes[starts].view(np.int64))
+    return {"id": np.concatenate(ids), "place": np.concatenate(places), "stretch": np.concatenate(stretches)}
+
+
+def merged(starts: np.ndarray, length: int) -> list[dict]:
+    """The spans that stretches of ``length`` cover, from their sorted starts."""
+    if not len(starts):
+        return []
+    cuts = np.flatnonzero(np.diff(starts) > length)
+    return [
+        {"start": a, "stop": b + length}
+        for a, b in zip(starts[np.append(0, cuts + 1)].tolist(), starts[np.append(cuts, len(starts) - 1)].tolist())
+    ]
+
+
+def _join_up(batches, passage_words):
+    for batch in batches:
+        out = {name: [] for name in _FOUND.names}
+        for document, found in zip(batch.column("id").to_pylist(), batch.column("found")):
+            place, first_id, first_place = (found.values.field(i).to_numpy() for i in range(3))
+            order = np.argsort(place, kind="stable")
+            place, first_id, first_place = place[order], first_id[order], first_place[order]
+            shared = merged(place, passage_words)
+            # One link stands for all stretches that follow one another here and in the first document.
+            new = np.ones(len(place), bool)
+            new[1:] = (np.diff(first_id) != 0) | (np.diff(place) != 1) | (np.diff(first_place) != 1)
+            new &= first_id != document
+            starts = np.array([s["start"] for s in shared])
+            span = starts[np.searchsorted(starts, place[new], "right") - 1]
+            out["id"].append(document)
+            out["shared"].append(shared)
+            out["removed"].append(merged(place[first_id < document], passage_words))
+            out["links"].append(
+                [{"start": a, "first_id": b, "first_place": c} for a, b, c in zip(span.tolist(), first_id[new].tolist(), first_place[new].tolist())]
+            )
+        yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in _FOUND], schema=_FOUND)
+
+
+def _compared(docs: DataFrame, id_column: str, text_column: str, passage_words: int, run_words: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables: all compared runs ``(id, place, run)``, and the passages of each document that has any."""
     tables = WorkingTables(docs.sparkSession, "passages")
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    search = partial(_runs, passage_words=passage_words, run_words=run_words)
-    runs = tables.save(map_texts(rows, "text", search, _SCHEMA, "id long, place int, run long"), "runs")
+    lengths = {"passage_words": passage_words, "run_words": run_words}
+    runs = tables.save(map_texts(rows, "text", partial(_runs, **lengths), _RUNS, "id long, place long, run long"), "runs")
     known = runs.where("run IS NOT NULL")
     shared = known.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    found = join_dealt(known, shared.select("run", "first_id"), ["run"], "id")
-    return runs, tables.save(found, "repeated")
+    places = join_dealt(known, shared.select("run"), ["run"], "id").groupBy("id").agg(F.collect_set("place").alias("places"))
+    around = map_texts(rows.join(places, "id"), "text", partial(_stretches, **lengths), _STRETCHES, "id long, place long, stretch long")
+    around = tables.save(around, "stretches")
+    first = F.min(F.struct("id", "place")).alias("first")
+    repeated = around.groupBy("stretch").agg(first, F.max("id").alias("last_id")).where("first.id < last_id")
+    # Written, so that the join deals out both sides anew and a stretch that very many documents have can be split.
+    repeated = tables.save(repeated.select("stretch", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place")), "repeated")
+    found = around.join(repeated, "stretch").groupBy("id").agg(F.collect_set(F.struct("place", "first_id", "first_place")).alias("found"))
+    return runs, tables.save(found.mapInArrow(partial(_join_up, passage_words=passage_words), _FOUND_DDL), "found")
+
+
+def _clusters(found: DataFrame) -> DataFrame:
+    """The smallest document id among the passages that hang together with one of a document's own, as ``(id, cluster_id)``."""
+    node = F.xxhash64("id", "start").alias("node")
+    spans = found.select("id", F.inline("shared"))
+    links = found.select("id", F.inline("links")).select(node, "first_id", "first_place")
+    origins = spans.select(F.col("id").alias("first_id"), "start", "stop", F.xxhash64("id", "start").alias("origin"))
+    linked = join_dealt(links, origins, ["first_id"], "node").where("first_place >= start AND first_place < stop")
+    reached = connected_components(found.sparkSession, linked.select("node", "origin"))
+    placed = spans.select("id", node).join(reached, "node")
+    smallest = placed.groupBy("component").agg(F.min("id").alias("cluster_id"))
+    return join_dealt(placed, smallest, ["component"], "node").groupBy("id").agg(F.min("cluster_id").alias("cluster_id"))
 
 
 def repeated_passages(
@@ -98,35 +186,66 @@ def repeated_passages(
 ) -> DataFrame:
     """One row per document with what it shares with others.
 
-    ``n_runs`` compared runs, ``n_repeated`` that other documents have too,
-    ``n_removed`` of these that stay in another document, ``repeated`` (whether
-    there are any), and ``cluster_id``: the smallest document id among the
-    passages that hang together with its own, or NULL.
-
-    A passage of ``passage_words`` words or more that two documents share is
-    always found; shared stretches of fewer than ``run_words`` words never are.
-    Words are split at ASCII white space and compared without regard to the
-    case of A-Z.  NULL, empty and short texts have no runs.  Rows with equal
-    ids count as one document; rows with a NULL id are left out.  Other columns
-    are ignored.
+    ``n_runs`` compared runs, ``n_repeated`` words in passages that other
+    documents have too, ``n_removed`` of these that stay in another document,
+    ``repeated`` (whether there are any), and ``cluster_id``: the smallest
+    document id among the passages that hang together with its own, or NULL.
+
+    A passage is found if and only if two documents share ``passage_words``
+    words or more in a row.  Words are split at ASCII white space and compared
+    without regard to the case of A-Z.  NULL, empty and short texts have no
+    passages.  Rows with equal ids count as one document; rows with a NULL id
+    are left out.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    runs, found = repeated_runs(docs, id_column, text_column, passage_words, run_words)
-    before = Window.partitionBy("id").orderBy("place")
-    links = found.select("run", F.lag("run").over(before).alias("previous"), (F.col("place") - F.lag("place").over(before)).alias("gap"))
-    links = links.where(F.col("gap") <= passage_words).select("run", "previous")
-    clusters = connected_components(spark, links).select(F.col("node").alias("run"), "component")
-    firsts = found.select("run", "first_id").distinct()
-    placed = firsts.join(clusters, "run", "left").withColumn("component", F.coalesce("component", "run"))
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
-    named = join_dealt(placed, smallest, ["component"], "run").select("run", "cluster_id")
-    repeated = join_dealt(found, named, ["run"], "id")
+    runs, found = _compared(docs, id_column, text_column, passage_words, run_words)
+
+    def words(spans: str):
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.stop - s.start)
+
     none = F.lit(None).cast("long")
-    parts = runs.select("id", F.col("run").isNotNull().cast("long").alias("runs"), F.lit(0).alias("repeated"), F.lit(0).alias("removed"), none.alias("cluster_id"))
-    parts = parts.unionByName(
-        repeated.select("id", F.lit(0).cast("long").alias("runs"), F.lit(1).alias("repeated"), (F.col("first_id") < F.col("id")).cast("int").alias("removed"), "cluster_id")
-    )
+    zero = F.lit(0).cast("long")
+    parts = runs.select("id", F.col("run").isNotNull().cast("long").alias("runs"), zero.alias("shared"), zero.alias("removed"), none.alias("cluster_id"))
+    parts = parts.unionByName(found.select("id", zero.alias("runs"), words("shared").alias("shared"), words("removed").alias("removed"), none.alias("cluster_id")))
+    parts = parts.unionByName(_clusters(found).select("id", zero.alias("runs"), zero.alias("shared"), zero.alias("removed"), "cluster_id"))
     return parts.groupBy(F.col("id").alias(id_column)).agg(
-        F.sum("runs").alias("n_runs"), F.sum("repeated").alias("n_repeated"), F.sum("removed").alias("n_removed"),
-        (F.sum("repeated") > 0).alias("repeated"), F.min("cluster_id").alias("cluster_id"),
+        F.sum("runs").alias("n_runs"), F.sum("shared").alias("n_repeated"), F.sum("removed").alias("n_removed"),
+        (F.sum("shared") > 0).alias("repeated"), F.min("cluster_id").alias("cluster_id"),
     )
+
+
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words of the sorted ``spans``, each with the white space after it."""
+    data = text.encode()
+    begins = [m.start() for m in _WORD.finditer(data)] + [len(data)]
+    kept, at = [], 0
+    for start, stop in spans:
+        kept.append(data[at : begins[start]])
+        at = begins[stop]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def _cut(batch, texts):
+    cleaned, passages = [], []
+    for text, given, removed in zip(texts, batch.column("text").is_valid().to_pylist(), batch.column("removed").to_pylist()):
+        first = _first_place(text)
+        own = [(s["start"] - first, s["stop"] - first) for s in removed or () if s["start"] >> _WORD_BITS == first >> _WORD_BITS]
+        cleaned.append(cut_words(text, own) if given else None)
+        passages.append([{"start": a, "stop": b} for a, b in own])
+    return {"id": batch.column("id"), "passages": passages, "text": cleaned}
+
+
+def without_repeated_passages(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", passage_words: int = 51, run_words: int = 20
+) -> DataFrame:
+    """One row per row of ``docs``: its id, the ``passages`` that stay in another document, and the text without them.
+
+    ``passages`` are spans of words (stop exclusive, sorted).  What counts as a
+    passage is said at :func:`repeated_passages`.  Rows with a NULL id keep
+    their text as it is, and a NULL text stays NULL.
+    """
+    _, found = _compared(docs, id_column, text_column, passage_words, run_words)
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = rows.join(found.where(F.size("removed") > 0).select("id", "removed"), "id", "left")
+    schema = pa.schema([("id", pa.int64()), ("passages", _SPANS), ("text", pa.string())])
+    cut = map_texts(rows, "text", _cut, schema, "id long, passages array<struct<start: long, stop: long>>, text string")
+    return cut.withColumnsRenamed({"id": id_column, "text": text_column})

@@ -1,6 +1,6 @@
 import random
 
-from payables.llm.repeated_passages import repeated_passages
+from payables.llm.repeated_passages import repeated_passages, without_repeated_passages
 
 
 def made_up_words(draw, count):
@@ -43,3 +43,17 @@ def test_odd_rows(spark):
     rows = {r.doc_id: r.repeated for r in repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert rows == {1: False, 2: False, 3: False, 4: False}
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_passages_are_removed_from_their_first_word_to_their_last(spark):
+    draw = random.Random(8)
+    passage, short = made_up_words(draw, 70), made_up_words(draw, 50)
+    parts = {i: (made_up_words(draw, 33), made_up_words(draw, 12)) for i in range(1, 5)}
+    docs = [(i, "\n".join([" ".join(a), " ".join(passage), " ".join(b), " ".join(short)])) for i, (a, b) in parts.items()]
+    docs += [(4, "another text with this id"), (None, docs[0][1]), (9, None)]
+    rows = without_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(rows) == len(docs)
+    got = sorted((r.doc_id or 0, r.text or "", [tuple(p) for p in r.passages]) for r in rows)
+    want = [(0, docs[0][1], []), (1, docs[0][1], []), (4, docs[4][1], []), (9, "", [])]
+    want += [(i, "\n".join([" ".join(a), " ".join(b), " ".join(short)]), [(33, 103)]) for i, (a, b) in parts.items() if i > 1]
+    assert got == sorted(want)
