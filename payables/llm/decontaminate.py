@@ -59,16 +59,13 @@ class Passages:
     def __init__(self, items: list[tuple[str | None, str | None]], window_words: int) -> None:
         self.vocabulary: dict[bytes, int] = {}
         found: dict[tuple[int, ...], set] = {}
-        apart: dict[tuple[int, ...], set] = {}
         for name, text in items:
             words = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)]
             if words:
                 for at in range(max(1, len(words) - window_words + 1)):
                     window = tuple(words[at : at + window_words])
                     found.setdefault(window, set()).add(name)
-                    if at % window_words == 0 and len(window) == window_words:
-                        apart.setdefault(window, set()).add(name)
-        self.every, self.apart = self._by_length(found), self._by_length(apart)
+        self.every = self._by_length(found)
 
     @staticmethod
     def _by_length(found):
@@ -123,6 +120,7 @@ class PositionalIndex:
         One of the ``missing + 1`` rarest words must then be there, and two of
         the ``missing + 2`` rarest, which leaves few places to look at in full.
         """
+        first_look = min(missing + 2, windows.shape[1])
         rarest_first = np.argsort(self.counts[windows], axis=1, kind="stable")
 
         def present(row, place, step):
@@ -132,9 +130,9 @@ class PositionalIndex:
 
         for anchor in range(missing + 1):
             for row, place in self._places(windows, rarest_first[:, anchor]):
-                count = sum(present(row, place, step).astype(np.int8) for step in range(missing + 2))
-                row, place, count = (x[count >= 2] for x in (row, place, count))
-                count = count + sum(present(row, place, step).astype(np.int8) for step in range(missing + 2, windows.shape[1]))
+                count = sum(present(row, place, step).astype(np.int8) for step in range(first_look))
+                row, place, count = (x[count >= first_look - missing] for x in (row, place, count))
+                count = count + sum(present(row, place, step).astype(np.int8) for step in range(first_look, windows.shape[1]))
                 enough = count >= windows.shape[1] - missing
                 yield row[enough], place[enough]
 
@@ -154,9 +152,10 @@ def _search(batch, texts, passages, window_words, missing, slop):
             np.add.at(covered, place + windows.shape[1], -1)
             for w, t in set(zip(row.tolist(), index.text_of(place).tolist())):
                 items[t].update(names[w])
-    for windows, names in block.apart:
-        for row, place in index.near(windows, missing, slop):
-            for w, t in set(zip(row.tolist(), index.text_of(place + window_words // 2).tolist())):
+    for windows, names in block.every:
+        length = windows.shape[1]
+        for row, place in index.near(windows, missing * length // window_words, slop):
+            for w, t in set(zip(row.tolist(), index.text_of(place + length // 2).tolist())):
                 near[t].update(names[w])
     edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False))
     spans: list[list] = [[] for _ in texts]
@@ -214,7 +213,8 @@ def benchmark_matches(
     counts their words, and ``items`` lists the items they come from, sorted as
     strings.  ``near_items`` lists items of which a stretch of ``window_words``
     occurs with up to ``near_missing`` words missing and the others within
-    ``near_slop`` words of their place.
+    ``near_slop`` words of their place; of a shorter item, which is looked for as
+    a whole, proportionally fewer words may be missing.
 
     NULL and empty texts have no words; items without words match nothing.
     Repeated items count once.  A passage of an item with a NULL id is hit, but

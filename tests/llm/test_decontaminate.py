@@ -65,6 +65,18 @@ def test_near_matches(spark):
     }
 
 
+def test_near_matches_start_anywhere_in_an_item(spark):
+    items = [("long", " ".join(f"w{i}" for i in range(27))), ("short", "five words make this item"), ("tiny", "two words")]
+    edited = lambda start: " ".join("CHANGED" if i == start + 4 else f"w{i}" for i in range(start, start + 10))
+    docs = [(1, f"before {edited(5)} after"), (2, edited(17)), (3, "five words CHANGED this item"), (4, "five CHANGED make that item"), (5, "two others")]
+    rows = benchmark_matches(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")
+    ).collect()
+    assert {r.doc_id: (r["items"], r.near_items) for r in rows} == {
+        1: ([], ["long"]), 2: ([], ["long"]), 3: ([], ["short"]), 4: ([], []), 5: ([], []),
+    }
+
+
 def test_no_documents_and_no_items(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
