@@ -27,6 +27,15 @@ TRAINING_DOCUMENTS = 20_000
 FEATURES = ("size", "word_length", "distinct", "repeats_last", "capitals", "symbols", "bars", "repeated_lines", "ended_lines")
 #: Shares are kept this far from 0 and 1.
 LEAST_SHARE = 0.001
+#: Words among which distinct ones are counted; in longer texts their share falls with the length.
+BLOCK_WORDS = 200
+
+
+def distinct_share(words: list[str]) -> float:
+    """Mean share of distinct words over consecutive blocks; the last block of a longer text reaches back to be whole."""
+    last = max(0, len(words) - BLOCK_WORDS)
+    starts = [*range(0, last, BLOCK_WORDS), last]
+    return sum(len(set(words[at : at + BLOCK_WORDS])) for at in starts) / len(starts) / min(len(words) + 1, BLOCK_WORDS)
 
 
 def text_features(text: str) -> list[float]:
@@ -37,7 +46,7 @@ def text_features(text: str) -> list[float]:
     return [
         min(np.log(n), 5.0),
         min(len(text) / n, 20.0),
-        len(set(words[:200])) / (min(n, 200)),
+        distinct_share(words),
         sum(map(eq, words, words[1:])) / n,
         sum(map(str.isupper, words)) / n,
         sum(map(text.count, "#*$%&<>!")) / n,

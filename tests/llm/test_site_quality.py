@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from payables.llm.site_quality import site_quality
+from payables.llm.site_quality import FEATURES, site_quality, text_features
 
 
 def made_up_corpus():
@@ -42,3 +42,11 @@ def test_no_documents_and_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.text_quality for r in site_quality(docs, labels, F.col("host"), F.col("path")).collect()] == [0.5]
     assert site_quality(docs.limit(0), labels, F.col("host"), F.col("path")).collect() == []
+
+
+def test_repeated_words_count_wherever_they_stand():
+    distinct = lambda words: text_features(" ".join(words))[FEATURES.index("distinct")]
+    varied = [f"w{i % 200}" for i in range(1000)]
+    assert distinct(varied) == distinct(varied[:200]) == distinct(varied[:730]) == 1
+    assert distinct(varied[:200] + ["again", "and"] * 400) < 0.3
+    assert distinct([]) == 0
