@@ -13,17 +13,14 @@ from payables.functions.skew import without_keys
 from payables.functions.storage import WorkingTables
 from payables.llm.decontaminate import benchmark_matches
 from payables.llm.pii import mask_personal_data
-from payables.llm.queries import held_out, pack_documents, table
+from payables.llm.queries import TOXIC_SCORE, held_out, pack_documents, table
 from payables.llm.simhash import near_duplicates
 from payables.llm.toxicity import drop_toxic, train_grammar
 
-#: Scores from which a document is left out of the corpus.
-REJECTED_SCORE = 0.5
-
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar does not reject."""
-    return drop_toxic(docs, train_grammar(docs, table(spark, sf_dir, "labels"), ~held_out()), REJECTED_SCORE)
+    return drop_toxic(docs, train_grammar(docs, table(spark, sf_dir, "labels"), ~held_out()), TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

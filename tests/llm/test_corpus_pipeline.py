@@ -1,6 +1,10 @@
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from payables.llm.logistic import Logistic
+from payables.llm.toxicity import PATTERNS, Grammar
 
 
 def made_up_tables(spark, folder):
@@ -35,3 +39,13 @@ def test_every_decision_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert set(kept) == set(texts) - gone | {1000}
     assert kept[305].text.endswith("mail [EMAIL] now") and kept[305].n_chars == len(kept[305].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(kept)
+
+
+def test_what_counts_as_toxic_is_left_out(spark, tmp_path, monkeypatch):
+    made_up_tables(spark, str(tmp_path))
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    width = len(PATTERNS) + 3
+    for score, left in ((0.4, 0), (0.2, 1)):
+        model = Logistic(np.zeros(width), np.ones(width), np.append(np.log(score / (1 - score)), np.zeros(width)))
+        monkeypatch.setattr(corpus_pipeline, "train_grammar", lambda *_: Grammar({}, model))
+        assert corpus_pipeline.drop_toxic_documents(spark, docs, str(tmp_path)).count() == left
