@@ -78,14 +78,23 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document in training sequences for a byte-level model."""
-    return pack_documents(table(spark, folder, "documents"))
+    """Place every document in training sequences for a byte-level model; near duplicates never share one."""
+    docs = table(spark, folder, "documents")
+    groups = find_near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    rows = _measured(docs).join(groups, "doc_id", "left")
+    cluster = F.coalesce(F.col("component_id").cast("string"), F.col("same_text"))
+    return pack_sequences(rows, F.col("size"), F.col("source"), cluster, SEQUENCE_BYTES)
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """What packing needs to know of each document: its bytes with an end mark, its source, and a mark of equal texts."""
+    same_text = F.concat(F.lit("text "), F.xxhash64("text").cast("string")).alias("same_text")
+    return docs.select("doc_id", (F.octet_length("text") + 1).alias("size"), "source", same_text)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack texts by their bytes and an end mark; equal texts never share a sequence, nor do two of one source."""
-    size = F.octet_length("text") + 1
-    return pack_sequences(docs, size, F.col("source"), F.xxhash64("text"), SEQUENCE_BYTES)
+    return pack_sequences(_measured(docs), F.col("size"), F.col("source"), F.col("same_text"), SEQUENCE_BYTES)
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from payables.llm.packing import best_fit, bitmaps, pack_sequences
+from payables.llm.queries import packed_sequences
 
 
 def slow_best_fit(sizes, conflicts, capacity):
@@ -49,3 +50,13 @@ def test_every_document_is_placed_once_without_conflicts(spark):
         copies = sum(r[0] == doc_id for r in rows)
         assert sum(n for _, n in pieces[doc_id]) == copies * max(size or 1, 1)
     assert pack_sequences(docs.limit(0), F.col("size"), F.col("source"), F.col("cluster"), 100).collect() == []
+
+
+def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
+    draw = random.Random(13)
+    text = " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
+    docs = [(1, text, "a"), (2, text.upper(), "b"), (3, "something else", "c"), (None, "no id", "d")]
+    spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = {r.doc_id: r.sequence for r in packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(placed) == 4 and placed[1] != placed[2]
+    assert len(set(placed.values())) == 2
