@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents packed together.  Each task packs what it reads in such groups, so nothing is shuffled.
+#: Documents packed together.  They are dealt out by a hash first, so that each group has the corpus's mix of sources.
 GROUP = 4096
 
 _SCHEMA = pa.schema([(name, pa.int64()) for name in ("sequence", "position", "id", "piece", "start", "size")])
@@ -117,4 +117,7 @@ def pack_sequences(
         source.cast("string").alias("source"),
         cluster.cast("string").alias("cluster"),
     )
+    # Sorted as well: a task reads what it is dealt in the order of the table, which may be stored by source.
+    mixed = F.xxhash64(*rows.columns)
+    rows = rows.repartition(mixed).sortWithinPartitions(mixed)
     return rows.mapInArrow(partial(_pack, capacity=capacity, group=group), _DDL).withColumnRenamed("id", id_column)

@@ -60,3 +60,9 @@ def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
     placed = {r.doc_id: r.sequence for r in packed_sequences(spark, str(tmp_path)).collect()}
     assert len(placed) == 4 and placed[1] != placed[2]
     assert len(set(placed.values())) == 2
+
+
+def test_a_table_stored_by_source_is_packed_as_well_as_a_mixed_one(spark):
+    docs = spark.createDataFrame([(i, 25, f"s{i // 100}") for i in range(800)], "doc_id long, size long, source string").coalesce(1)
+    placed = pack_sequences(docs, F.col("size"), F.col("source"), F.lit(None), 100, group=100)
+    assert placed.select("sequence").distinct().count() < 300
