@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from payables.functions.storage import WorkingTables
 from payables.llm.decontaminate import benchmark_matches
+from payables.llm.hard_negatives import hard_negatives
 from payables.llm.packing import pack_sequences
+from payables.llm.periodic_runs import periodic_runs
 from payables.llm.pii import personal_data
 from payables.llm.quality_rules import clean_by_lines
 from payables.llm.repeated_passages import repeated_passages as find_repeated_passages
+from payables.llm.shared_substrings import without_shared_substrings
 from payables.llm.simhash import near_duplicates as find_near_duplicates
 from payables.llm.site_quality import site_quality as judge_by_site
 from payables.llm.tokens import read_documents, write_token_files
@@ -117,3 +120,34 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document shares with others in passages of over fifty words."""
     return find_repeated_passages(table(spark, folder, "documents"), passage_words=51)
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in every document: how many, the longest, and digests of all runs and of the text without them."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select("*", longest.alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(F.lit(1000) * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def shared_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of fifty bytes stay in the first document that has them."""
+    found = without_shared_substrings(table(spark, folder, "documents"), min_bytes=50)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return found.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def every_hundredth_anchor(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of the rows whose id is divisible by 100."""
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=10, percent=(30, 90), scale=256)
