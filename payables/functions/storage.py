@@ -56,6 +56,14 @@ class WorkingTables:
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release_shuffles(self) -> None:
+        """Have Spark remove shuffle files that nothing reads any more.
+
+        It does so when the driver collects its garbage, which a job of few but
+        large steps may not live to see.
+        """
+        self.spark.sparkContext._jvm.System.gc()
+
     def drop(self, name: str) -> None:
         """Remove a table that :meth:`save` wrote."""
         fs, where = _resolve(self.spark, self._written[name])
