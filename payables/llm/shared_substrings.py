@@ -40,6 +40,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _ANCHORS = pa.schema([("id", pa.int64()), ("anchor", pa.int64())])
 _STRETCHES = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("anchor", pa.int64()), ("at", pa.int64()), ("stretch", pa.binary())])
+_PARTS = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("first_id", pa.int64()), ("spans", _SPANS)])
 _KEPT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("removed", _SPANS), ("kept", pa.binary())])
 
 
@@ -127,22 +128,23 @@ def _common(left: bytes, right: bytes, order: str) -> int:
 def _compare(batches, min_bytes):
     """Compare the different stretches of each anchor with those that begin in an earlier document."""
     for batch in batches:
-        stretches_out, spans_out = [], []
-        for group in batch.column("stretches").to_pylist():
-            group.sort(key=lambda one: one["first_id"])
-            for i, one in enumerate(group):
-                spans, text, at = set(), one["stretch"], one["at"]
-                for other in group[:i]:
-                    if other["first_id"] == one["first_id"]:
-                        break
-                    before = _common(text[:at], other["stretch"][: other["at"]], "little")
-                    after = _common(text[at:], other["stretch"][other["at"] :], "big")
-                    if before + after >= min_bytes:
-                        spans.add((at - before, at + after))
+        out = {name: [] for name in _PARTS.names}
+        for anchor, group in zip(batch.column("anchor").to_pylist(), batch.column("stretches")):
+            keys, firsts, places, texts = (group.values.field(i).to_pylist() for i in range(4))
+            for key, first, at, text in zip(keys, firsts, places, texts):
+                spans = set()
+                for other_first, other_at, other in zip(firsts, places, texts):
+                    if other_first < first:
+                        before = _common(text[:at], other[:other_at], "little")
+                        after = _common(text[at:], other[other_at:], "big")
+                        if before + after >= min_bytes:
+                            spans.add((at - before, at + after))
                 if spans:
-                    stretches_out.append(text)
-                    spans_out.append([{"start": a, "stop": b} for a, b in spans])
-        yield pa.RecordBatch.from_arrays([pa.array(stretches_out, pa.binary()), pa.array(spans_out, _SPANS)], names=["stretch", "spans"])
+                    out["anchor"].append(anchor)
+                    out["key"].append(key)
+                    out["first_id"].append(first)
+                    out["spans"].append([{"start": a, "stop": b} for a, b in spans])
+        yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in _PARTS], schema=_PARTS)
 
 
 def _cut(batch, texts):
@@ -164,24 +166,20 @@ def _cut(batch, texts):
     return {"id": batch.column("id"), "n_bytes": sizes, "removed": removed, "kept": kept}
 
 
-def _keys(string) -> list:
-    """Two hashes that stand for a string."""
-    return [F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b")]
-
-
 def _earlier_strings(different: DataFrame, min_bytes: int, listed: int) -> DataFrame:
-    """``(stretch, spans)``: what each stretch shares with other stretches of its anchor that begin in an earlier document."""
+    """``(anchor, key, first_id, spans)``: what stretches share with other stretches of their anchor that begin in an earlier document."""
     groups = different.groupBy("anchor").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.count("*").alias("n"))
     open_ones = different.join(groups.where("low < high").select("anchor", "n"), "anchor")
-    few = open_ones.where(F.col("n") <= listed).groupBy("anchor").agg(F.collect_list(F.struct("first_id", "at", "stretch")).alias("stretches"))
-    compared = few.select("stretches").mapInArrow(partial(_compare, min_bytes=min_bytes), "stretch binary, spans array<struct<start: long, stop: long>>")
+    few = open_ones.where(F.col("n") <= listed).groupBy("anchor").agg(F.collect_list(F.struct("key", "first_id", "at", "stretch")).alias("stretches"))
+    compared = few.mapInArrow(partial(_compare, min_bytes=min_bytes), "anchor long, key long, first_id long, spans array<struct<start: long, stop: long>>")
     places = F.explode(F.sequence(F.lit(0), F.octet_length("stretch") - min_bytes)).alias("place")
-    many = open_ones.where(F.col("n") > listed).select("first_id", "stretch", places)
-    strings = many.select("first_id", "stretch", "place", *_keys(F.substring("stretch", F.col("place") + 1, F.lit(min_bytes))))
-    known = strings.groupBy("a", "b").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high").drop("high")
-    later = join_dealt(strings, known, ["a", "b"], "stretch").where("low < first_id")
+    many = open_ones.where(F.col("n") > listed).select("anchor", "key", "first_id", "stretch", places)
+    string = F.substring("stretch", F.col("place") + 1, F.lit(min_bytes))
+    strings = many.select("anchor", "key", "first_id", "place", F.xxhash64(string).alias("string"))
+    known = strings.groupBy("anchor", "string").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high").drop("high")
+    later = join_dealt(strings, known, ["anchor", "string"], "key").where("low < first_id")
     span = F.struct(F.col("place").cast("long").alias("start"), (F.col("place") + min_bytes).cast("long").alias("stop"))
-    return compared.unionByName(later.groupBy("stretch").agg(F.collect_list(span).alias("spans")))
+    return compared.unionByName(later.groupBy("anchor", "key", "first_id").agg(F.collect_list(span).alias("spans")))
 
 
 def without_shared_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_bytes: int = 50) -> DataFrame:
@@ -204,19 +202,26 @@ def without_shared_substrings(docs: DataFrame, id_column: str = "doc_id", text_c
     anchors = map_texts(usable, "text", partial(_anchors, min_bytes=min_bytes), _ANCHORS, "id long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
     shared = tables.save(shared, "anchors")
+    tables.release_shuffles()
     listed = anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     ddl = "id long, text_key long, start long, anchor long, at long, stretch binary"
-    found = map_texts(usable.join(listed, "id"), "text", partial(_stretches, min_bytes=min_bytes), _STRETCHES, ddl)
-    found = tables.save(found.select("*", F.octet_length("stretch").alias("size"), *_keys("stretch")), "stretches")
-    different = found.groupBy("stretch").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min("anchor").alias("anchor"), F.min("at").alias("at"))
+    found = map_texts(usable.join(listed.hint("shuffle_hash"), "id"), "text", partial(_stretches, min_bytes=min_bytes), _STRETCHES, ddl)
+    # Equal keys under one anchor, itself a hash, stand for equal stretches.
+    found = tables.save(found.select("*", F.octet_length("stretch").alias("size"), F.xxhash64("stretch").alias("key")), "stretches")
+    tables.release_shuffles()
+    different = found.groupBy("stretch", "key", "anchor", "at").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     different = tables.save(different, "different")
-    partly = _earlier_strings(different, min_bytes, LISTED_STRETCHES)
-    settled = different.select("stretch", "first_id", "last_id").join(partly, "stretch", "left").where("first_id < last_id OR spans IS NOT NULL")
-    settled = tables.save(settled.select(*_keys("stretch"), "first_id", "spans"), "settled")
-    placed = found.select("id", "text_key", "start", "size", "a", "b").join(settled.hint("shuffle_hash"), ["a", "b"])
+    tables.release_shuffles()
+    later = different.where("first_id < last_id").select("anchor", "key", "first_id", F.lit(None).cast("array<struct<start: long, stop: long>>").alias("spans"))
+    settled = tables.save(later.unionByName(_earlier_strings(different.drop("last_id"), min_bytes, LISTED_STRETCHES)), "settled")
+    tables.drop("different")
+    tables.release_shuffles()
+    placed = found.drop("stretch", "at").join(settled.hint("shuffle_hash"), ["anchor", "key"])
     whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("stop")))
     parts = F.transform("spans", lambda s: F.struct((F.col("start") + s.start).alias("start"), (F.col("start") + s.stop).alias("stop")))
     spans = placed.select("id", "text_key", F.when(F.col("id") > F.col("first_id"), whole).otherwise(parts).alias("spans")).where("spans IS NOT NULL")
-    gone = spans.groupBy("id", "text_key").agg(F.flatten(F.collect_list("spans")).alias("found"))
+    gone = tables.save(spans.groupBy("id", "text_key").agg(F.flatten(F.collect_list("spans")).alias("found")), "spans")
+    tables.drop("stretches")
+    tables.release_shuffles()
     ddl = "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
     return map_texts(rows.join(gone, ["id", "text_key"], "left"), "text", _cut, _KEPT, ddl).withColumnRenamed("id", id_column)
