@@ -6,6 +6,7 @@ Every path goes through Hadoop's ``FileSystem``, so ``hdfs://``, ``s3a://``,
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +45,16 @@ class WorkingTables:
     soon as nothing reads it any more; only tables written here are dropped.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, compression: str = "snappy") -> None:
         self.spark = spark
+        self.compression = compression
         self.folder = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
         self._written: dict[str, str] = {}
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return the written table."""
         path = f"{self.folder}/{len(self._written):03d}-{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=self.compression)
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -62,6 +64,7 @@ class WorkingTables:
         It does so when the driver collects its garbage, which a job of few but
         large steps may not live to see.
         """
+        gc.collect()
         self.spark.sparkContext._jvm.System.gc()
 
     def drop(self, name: str) -> None:
