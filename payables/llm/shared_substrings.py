@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payables.functions.skew import join_dealt
+from payables.functions.skew import LISTED_KEYS, join_dealt
 from payables.functions.storage import WorkingTables
 from payables.llm.texts import map_texts
 
@@ -166,14 +166,17 @@ def _cut(batch, texts):
     return {"id": batch.column("id"), "n_bytes": sizes, "removed": removed, "kept": kept}
 
 
-def _earlier_strings(different: DataFrame, min_bytes: int, listed: int) -> DataFrame:
+def _earlier_strings(different: DataFrame, min_bytes: int, listed: int, tables: WorkingTables) -> DataFrame:
     """``(anchor, key, first_id, spans)``: what stretches share with other stretches of their anchor that begin in an earlier document."""
-    groups = different.groupBy("anchor").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.count("*").alias("n"))
-    open_ones = different.join(groups.where("low < high").select("anchor", "n"), "anchor")
-    few = open_ones.where(F.col("n") <= listed).groupBy("anchor").agg(F.collect_list(F.struct("key", "first_id", "at", "stretch")).alias("stretches"))
+    crowded = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > listed).select("anchor")
+    crowded = tables.save(crowded, "crowded")
+    if crowded.count() <= LISTED_KEYS:
+        crowded = F.broadcast(crowded)
+    few = different.join(crowded, "anchor", "left_anti").groupBy("anchor")
+    few = few.agg(F.collect_list(F.struct("key", "first_id", "at", "stretch")).alias("stretches")).where(F.size("stretches") > 1)
     compared = few.mapInArrow(partial(_compare, min_bytes=min_bytes), "anchor long, key long, first_id long, spans array<struct<start: long, stop: long>>")
     places = F.explode(F.sequence(F.lit(0), F.octet_length("stretch") - min_bytes)).alias("place")
-    many = open_ones.where(F.col("n") > listed).select("anchor", "key", "first_id", "stretch", places)
+    many = different.join(crowded, "anchor", "left_semi").select("anchor", "key", "first_id", "stretch", places)
     string = F.substring("stretch", F.col("place") + 1, F.lit(min_bytes))
     strings = many.select("anchor", "key", "first_id", "place", F.xxhash64(string).alias("string"))
     known = strings.groupBy("anchor", "string").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high").drop("high")
@@ -196,7 +199,7 @@ def without_shared_substrings(docs: DataFrame, id_column: str = "doc_id", text_c
     """
     if min_bytes < 2 * ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be {2 * ANCHOR_BYTES} or more")
-    tables = WorkingTables(docs.sparkSession, "substrings")
+    tables = WorkingTables(docs.sparkSession, "substrings", compression="zstd")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
     usable = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= min_bytes))
     anchors = map_texts(usable, "text", partial(_anchors, min_bytes=min_bytes), _ANCHORS, "id long, anchor long")
@@ -204,16 +207,20 @@ def without_shared_substrings(docs: DataFrame, id_column: str = "doc_id", text_c
     shared = tables.save(shared, "anchors")
     tables.release_shuffles()
     listed = anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    listed = tables.save(listed, "listed")
+    tables.release_shuffles()
     ddl = "id long, text_key long, start long, anchor long, at long, stretch binary"
     found = map_texts(usable.join(listed.hint("shuffle_hash"), "id"), "text", partial(_stretches, min_bytes=min_bytes), _STRETCHES, ddl)
     # Equal keys under one anchor, itself a hash, stand for equal stretches.
-    found = tables.save(found.select("*", F.octet_length("stretch").alias("size"), F.xxhash64("stretch").alias("key")), "stretches")
+    key = F.xxhash64("stretch").alias("key")
+    found = tables.save(found.select("*", F.octet_length("stretch").alias("size"), key), "stretches")
+    tables.drop("listed")
     tables.release_shuffles()
-    different = found.groupBy("stretch", "key", "anchor", "at").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    different = tables.save(different, "different")
+    different = found.groupBy("stretch", "anchor", "at").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    different = tables.save(different.select("*", key), "different")
     tables.release_shuffles()
     later = different.where("first_id < last_id").select("anchor", "key", "first_id", F.lit(None).cast("array<struct<start: long, stop: long>>").alias("spans"))
-    settled = tables.save(later.unionByName(_earlier_strings(different.drop("last_id"), min_bytes, LISTED_STRETCHES)), "settled")
+    settled = tables.save(later.unionByName(_earlier_strings(different.drop("last_id"), min_bytes, LISTED_STRETCHES, tables)), "settled")
     tables.drop("different")
     tables.release_shuffles()
     placed = found.drop("stretch", "at").join(settled.hint("shuffle_hash"), ["anchor", "key"])
