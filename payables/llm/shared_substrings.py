@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payables.functions.skew import LISTED_KEYS, join_dealt
@@ -39,7 +39,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _ANCHORS = pa.schema([("id", pa.int64()), ("anchor", pa.int64())])
-_STRETCHES = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("anchor", pa.int64()), ("at", pa.int64()), ("stretch", pa.binary())])
+_STRETCHES = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("at", pa.int64()), ("stretch", pa.binary())])
 _PARTS = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("first_id", pa.int64()), ("spans", _SPANS)])
 _KEPT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("removed", _SPANS), ("kept", pa.binary())])
 
@@ -108,10 +108,10 @@ def _stretches(batch, texts, min_bytes):
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
     listed = zip(bounds, bounds[1:], batch.column("anchors"))
     shared = np.concatenate([np.zeros(0, bool)] + [np.isin(anchor[a:b].view(np.int64), row.values.to_numpy()) for a, b, row in listed])
-    text, start, count, at, anchor = (values[shared] for values in found)
+    text, start, count, at, _ = (values[shared] for values in found)
     cut = [texts[i][a : a + n + min_bytes - 1] for i, a, n in zip(text.tolist(), start.tolist(), count.tolist())]
     ids, keys = (batch.column(name).to_numpy()[text] for name in ("id", "text_key"))
-    return {"id": ids, "text_key": keys, "start": start, "anchor": anchor.view(np.int64), "at": at, "stretch": cut}
+    return {"id": ids, "text_key": keys, "start": start, "at": at, "stretch": cut}
 
 
 def _common(left: bytes, right: bytes, order: str) -> int:
@@ -166,6 +166,12 @@ def _cut(batch, texts):
     return {"id": batch.column("id"), "n_bytes": sizes, "removed": removed, "kept": kept}
 
 
+def _keys() -> list[Column]:
+    """Hashes of a stretch's anchor and of the stretch, which stand for it together; cheaper to work out than to store."""
+    anchor = F.substring("stretch", F.col("at").cast("int") + 1, F.lit(ANCHOR_BYTES))
+    return [F.xxhash64(anchor).alias("anchor"), F.xxhash64("stretch").alias("key")]
+
+
 def _earlier_strings(different: DataFrame, min_bytes: int, listed: int, tables: WorkingTables) -> DataFrame:
     """``(anchor, key, first_id, spans)``: what stretches share with other stretches of their anchor that begin in an earlier document."""
     crowded = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > listed).select("anchor")
@@ -209,21 +215,19 @@ def without_shared_substrings(docs: DataFrame, id_column: str = "doc_id", text_c
     listed = anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     listed = tables.save(listed, "listed")
     tables.release_shuffles()
-    ddl = "id long, text_key long, start long, anchor long, at long, stretch binary"
+    ddl = "id long, text_key long, start long, at long, stretch binary"
     found = map_texts(usable.join(listed.hint("shuffle_hash"), "id"), "text", partial(_stretches, min_bytes=min_bytes), _STRETCHES, ddl)
-    # Equal keys under one anchor, itself a hash, stand for equal stretches.
-    key = F.xxhash64("stretch").alias("key")
-    found = tables.save(found.select("*", F.octet_length("stretch").alias("size"), key), "stretches")
+    found = tables.save(found, "stretches")
     tables.drop("listed")
     tables.release_shuffles()
-    different = found.groupBy("stretch", "anchor", "at").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    different = tables.save(different.select("*", key), "different")
+    different = found.groupBy("stretch", "at").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    different = tables.save(different, "different").select("*", *_keys())
     tables.release_shuffles()
     later = different.where("first_id < last_id").select("anchor", "key", "first_id", F.lit(None).cast("array<struct<start: long, stop: long>>").alias("spans"))
     settled = tables.save(later.unionByName(_earlier_strings(different.drop("last_id"), min_bytes, LISTED_STRETCHES, tables)), "settled")
     tables.drop("different")
     tables.release_shuffles()
-    placed = found.drop("stretch", "at").join(settled.hint("shuffle_hash"), ["anchor", "key"])
+    placed = found.select("id", "text_key", "start", F.octet_length("stretch").alias("size"), *_keys()).join(settled.hint("shuffle_hash"), ["anchor", "key"])
     whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("stop")))
     parts = F.transform("spans", lambda s: F.struct((F.col("start") + s.start).alias("start"), (F.col("start") + s.stop).alias("stop")))
     spans = placed.select("id", "text_key", F.when(F.col("id") > F.col("first_id"), whole).otherwise(parts).alias("spans")).where("spans IS NOT NULL")
