@@ -50,10 +50,12 @@ class WorkingTables:
         self.compression = compression
         self.folder = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
         self._written: dict[str, str] = {}
+        self._count = 0
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table."""
-        path = f"{self.folder}/{len(self._written):03d}-{name}"
+        """Write ``df`` and return the written table; a name may be used again for a later table."""
+        path = f"{self.folder}/{self._count:03d}-{name}"
+        self._count += 1
         df.write.parquet(path, compression=self.compression)
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)

@@ -18,13 +18,17 @@ from payables.operators import aging, context, ledger, movements, settlement
 from payables.params import Currency, DateBasis, IdFilter, Params, Scope
 from payables.plans import (
     allocation,
+    amount_shifts,
     analysis,
     approximate,
     audits,
+    debit_matches,
     entity_groups,
+    invoice_checks,
     models,
     month_end_changes,
     payment_behaviour,
+    payment_patterns,
     reports,
     snapshots,
     supplier_accounts,
@@ -569,6 +573,50 @@ def fx_revaluation(spark: SparkSession, location: str) -> DataFrame:
     return supplier_accounts.fx_revaluation(load_tables(spark, location), BASE, fx_difference_type=5)
 
 
+def creditor_exposure(spark: SparkSession, location: str) -> DataFrame:
+    return supplier_accounts.creditor_exposure(load_tables(spark, location), BASE)
+
+
+def debit_installment_matches(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    charges, payments = _charges(t), _payments(t)
+    debits = settlement.orphan_debits(charges, payments).unionByName(settlement.unassigned_debits(payments))
+    return debit_matches.debit_installment_matches(settlement.installment_balances(charges, payments), debits)
+
+
+# ------------------------------------------------------------ patterns
+
+
+def invoice_number_typos(spark: SparkSession, location: str) -> DataFrame:
+    return invoice_checks.invoice_number_typos(load_tables(spark, location))
+
+
+def charge_rate_check(spark: SparkSession, location: str) -> DataFrame:
+    return invoice_checks.charge_rate_check(load_tables(spark, location))
+
+
+def double_paid_invoices(spark: SparkSession, location: str) -> DataFrame:
+    return invoice_checks.double_paid_invoices(load_tables(spark, location))
+
+
+def time_to_pay_curve(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    charges, payments = _charges(t), _payments(t)
+    return payment_patterns.time_to_pay_curve(settlement.installment_balances(charges, payments), payments, BASE.as_of)
+
+
+def payment_bursts(spark: SparkSession, location: str) -> DataFrame:
+    return payment_patterns.payment_bursts(load_tables(spark, location))
+
+
+def supplier_amount_shifts(spark: SparkSession, location: str) -> DataFrame:
+    return amount_shifts.supplier_amount_shifts(load_tables(spark, location), BASE.company_id)
+
+
+def cross_payment_cycles(spark: SparkSession, location: str) -> DataFrame:
+    return payment_patterns.cross_payment_cycles(cross_supplier_payments(spark, location))
+
+
 # ------------------------------------------------------------ streaming
 
 

@@ -12,7 +12,9 @@ from payables.functions.money import AMOUNT, cents, nz
 from payables.functions.windows import running_total
 from payables.operators.context import company_context
 from payables.operators.movements import charge_movements, payment_movements
-from payables.params import Params
+from payables.params import Currency, Params
+from payables.plans.entity_groups import supplier_entity_groups
+from payables.plans.reports import aging_report_all_companies
 from payables.sources.tables import Tables
 
 #: Digits that an amount may have for its product with a rate to stay exact.
@@ -136,3 +138,21 @@ def fx_revaluation(t: Tables, p: Params, fx_difference_type: int) -> DataFrame:
         .withColumn("revalued", cents(F.col("open_foreign").cast(EXACT_AMOUNT) * F.col("closing_rate")))
         .withColumn("difference", (F.col("revalued") - F.col("open_local")).cast(AMOUNT))
     )
+
+
+def creditor_exposure(t: Tables, p: Params) -> DataFrame:
+    """What all companies owe each creditor, per foreign currency of the reporting companies.
+
+    Suppliers that belong together are one creditor, known by the smallest of
+    their ids.  Amounts in different currencies are never added up.
+    """
+    report = aging_report_all_companies(t, p.with_(currency=Currency.FOREIGN))
+    currencies = F.broadcast(t.companies.select("company_id", F.col("foreign_currency_id").alias("currency_id")))
+    groups = supplier_entity_groups(t).select("supplier_id", "group_id")
+    rows = report.join(currencies, "company_id").join(groups, "supplier_id", "left")
+    amounts = ["overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"]
+    return rows.groupBy(F.coalesce("group_id", "supplier_id").alias("creditor_id"), "currency_id").agg(
+        F.countDistinct("company_id").alias("companies"),
+        F.countDistinct("supplier_id").alias("suppliers"),
+        *[F.sum(c).cast(AMOUNT).alias(c) for c in amounts],
+    )

@@ -1,6 +1,7 @@
 """Hand-worked statements, payment proposals and revaluations of the small data set."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
@@ -8,9 +9,9 @@ import pytest
 from payables.operators.ledger import ledger
 from payables.operators.movements import charge_movements, payment_movements
 from payables.operators.settlement import installment_balances, unassigned_debits
-from payables.params import Params
+from payables.params import Currency, Params
 from payables.plans import supplier_accounts as accounts
-from payables.plans.reports import aging_report_by_currency, ordered_report
+from payables.plans.reports import aging_report, aging_report_by_currency, ordered_report
 from tests.golden import golden_tables
 
 BASE = Params(company_id=100, as_of=dt.datetime(2024, 6, 30))
@@ -60,3 +61,15 @@ def test_report_by_currency_is_delivered_by_supplier(t):
     rows = ordered_report(aging_report_by_currency(t, BASE)).collect()
     assert [r.supplier_id for r in rows] == [1, 1, 2, 2, 3]
     assert {r.document: r.currency_id for r in rows} == {"F1": 1, "P2": 1, "F2": 2, "F4": 1, "F6": 1}
+
+
+def test_exposure_takes_suppliers_of_one_entity_together(spark, t):
+    joined = replace(t, suppliers=spark.createDataFrame([(1, 1, 1), (2, 1, 2), (3, 3, None)], t.suppliers.schema))
+    found = {r.creditor_id: r for r in accounts.creditor_exposure(joined, BASE).collect()}
+    report = aging_report(joined, BASE.with_(currency=Currency.FOREIGN)).collect()
+    assert set(found) == {1, 3} and {r.supplier_id for r in report} == {1, 2, 3}
+    for creditor, suppliers in ((1, (1, 2)), (3, (3,))):
+        row, own = found[creditor], [r for r in report if r.supplier_id in suppliers]
+        assert (row.currency_id, row.companies, row.suppliers) == (2, 1, len(suppliers))
+        for amount in ("overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"):
+            assert row[amount] == sum(r[amount] for r in own)
