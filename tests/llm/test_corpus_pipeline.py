@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from payables.llm.logistic import Logistic
@@ -49,3 +50,24 @@ def test_what_counts_as_toxic_is_left_out(spark, tmp_path, monkeypatch):
         model = Logistic(np.zeros(width), np.ones(width), np.append(np.log(score / (1 - score)), np.zeros(width)))
         monkeypatch.setattr(corpus_pipeline, "train_grammar", lambda *_: Grammar({}, model))
         assert corpus_pipeline.drop_toxic_documents(spark, docs, str(tmp_path)).count() == left
+
+
+def test_decisions_hold_for_rows_without_an_id_and_for_repeated_rows(spark, tmp_path):
+    texts = made_up_tables(spark, str(tmp_path))
+    item = spark.read.parquet(f"{tmp_path}/benchmark.parquet").first().text
+    copied, other, leaked = texts[350], texts[351], f"{texts[352]} {item}"
+    rows = [(None, copied), (7, copied), (7, copied), (9, copied), (None, leaked), (8, leaked), (7, other), (None, texts[353]), (None, texts[353])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert once.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in once.collect()), key=str) == sorted([(7, copied), (8, leaked), (7, other), (None, texts[353])], key=str)
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and clean.count() == 7 and clean.where(F.contains("text", F.lit(item))).isEmpty()
+
+
+def test_an_empty_table_gives_an_empty_result(spark, tmp_path):
+    made_up_tables(spark, str(tmp_path))
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.isEmpty()
