@@ -31,8 +31,8 @@ from payables.llm.texts import map_texts
 ANCHOR_BYTES = 16
 #: Bytes of text that are hashed at once.  A stretch cut here is still found, string by string.
 BLOCK_BYTES = 1 << 18
-#: Different stretches of one anchor up to which each is compared with those before it; beyond, their strings are matched one by one.
-LISTED_STRETCHES = 32
+#: Different stretches of one anchor up to which a single task compares them; beyond, their strings are shuffled.
+LISTED_STRETCHES = 4096
 #: Low bits of a hash that make room for its place in a block.
 _PLACE = np.uint64((1 << 22) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -114,36 +114,25 @@ def _stretches(batch, texts, min_bytes):
     return {"id": ids, "text_key": keys, "start": start, "at": at, "stretch": cut}
 
 
-def _common(left: bytes, right: bytes, order: str) -> int:
-    """How many bytes two strings have in common, from their start ("big") or from their end ("little")."""
-    size = min(len(left), len(right))
-    if order == "big":
-        left, right = left[:size], right[:size]
-    else:
-        left, right = left[len(left) - size :], right[len(right) - size :]
-    differing = int.from_bytes(left, order) ^ int.from_bytes(right, order)
-    return size - (differing.bit_length() + 7) // 8
-
-
 def _compare(batches, min_bytes):
-    """Compare the different stretches of each anchor with those that begin in an earlier document."""
+    """Compare the strings in the different stretches of each anchor with those that begin in an earlier document."""
     for batch in batches:
         out = {name: [] for name in _PARTS.names}
         for anchor, group in zip(batch.column("anchor").to_pylist(), batch.column("stretches")):
-            keys, firsts, places, texts = (group.values.field(i).to_pylist() for i in range(4))
-            for key, first, at, text in zip(keys, firsts, places, texts):
-                spans = set()
-                for other_first, other_at, other in zip(firsts, places, texts):
-                    if other_first < first:
-                        before = _common(text[:at], other[:other_at], "little")
-                        after = _common(text[at:], other[other_at:], "big")
-                        if before + after >= min_bytes:
-                            spans.add((at - before, at + after))
+            seen: dict[bytes, int] = {}
+            for first, key, text in sorted(zip(*(group.values.field(name).to_pylist() for name in ("first_id", "key", "stretch")))):
+                spans = []
+                for start in range(len(text) - min_bytes + 1):
+                    if seen.setdefault(text[start : start + min_bytes], first) < first:
+                        if spans and spans[-1]["stop"] == start + min_bytes - 1:
+                            spans[-1]["stop"] += 1
+                        else:
+                            spans.append({"start": start, "stop": start + min_bytes})
                 if spans:
                     out["anchor"].append(anchor)
                     out["key"].append(key)
                     out["first_id"].append(first)
-                    out["spans"].append([{"start": a, "stop": b} for a, b in spans])
+                    out["spans"].append(spans)
         yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in _PARTS], schema=_PARTS)
 
 
@@ -179,7 +168,7 @@ def _earlier_strings(different: DataFrame, min_bytes: int, listed: int, tables:
     if crowded.count() <= LISTED_KEYS:
         crowded = F.broadcast(crowded)
     few = different.join(crowded, "anchor", "left_anti").groupBy("anchor")
-    few = few.agg(F.collect_list(F.struct("key", "first_id", "at", "stretch")).alias("stretches")).where(F.size("stretches") > 1)
+    few = few.agg(F.collect_list(F.struct("key", "first_id", "stretch")).alias("stretches")).where(F.size("stretches") > 1)
     compared = few.mapInArrow(partial(_compare, min_bytes=min_bytes), "anchor long, key long, first_id long, spans array<struct<start: long, stop: long>>")
     places = F.explode(F.sequence(F.lit(0), F.octet_length("stretch") - min_bytes)).alias("place")
     many = different.join(crowded, "anchor", "left_semi").select("anchor", "key", "first_id", "stretch", places)

@@ -40,7 +40,7 @@ def pieces(seed):
     return rows
 
 
-@pytest.mark.parametrize("listed, block", [(32, 1 << 18), (1, 1000)])
+@pytest.mark.parametrize("listed, block", [(4096, 1 << 18), (1, 1000)])
 def test_removal_equals_a_comparison_of_all_strings(spark, monkeypatch, listed, block):
     monkeypatch.setattr(shared_substrings, "LISTED_STRETCHES", listed)
     monkeypatch.setattr(shared_substrings, "BLOCK_BYTES", block)
