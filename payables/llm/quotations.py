@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payables.functions.skew import join_dealt
+from payables.functions.storage import WorkingTables
 
 #: The marks of quotation at the start of a line.
 MARKS = r"^(?:\s*>)+"
@@ -79,6 +80,8 @@ def reply_order(
     split = rows.select("conversation", "turn", "role", F.xxhash64("role", "raw").alias("message"), split_quotations(F.col("raw")).alias("lines"))
     usable = split.where("conversation IS NOT NULL AND turn IS NOT NULL")
     lines = usable.select("conversation", "turn", "message", F.inline("lines")).where("passage IS NOT NULL").drop("raw")
+    # Written, since several steps read it and texts are slow to take apart.
+    lines = WorkingTables(messages.sparkSession, "quotations").save(lines, "lines")
     quoted = lines.where("level > 0")
     linked = join_dealt(quoted, _latest_sources(lines), ["conversation", "passage", "turn"], "message")
     per_source = linked.groupBy("conversation", "turn", "message", "source").agg(
