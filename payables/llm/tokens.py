@@ -10,6 +10,7 @@ and the block's own position lets the reader skip files.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -37,15 +38,16 @@ class WordEncoder:
 
     The tokenizer splits a text before every space or line feed that stands
     alone between two words, so the ids of a text are those of its words, each
-    with the character before it.  Texts with any other white space go through
-    the tokenizer whole.
+    with the character before it.  Texts with any other white space, or with a
+    string that the tokenizer has as a special token, go through it whole.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
@@ -104,7 +106,7 @@ class WordEncoder:
         counts, whole = [], {}
         for at, text in enumerate(texts):
             before = len(words)
-            if text and " ".join(text.split()) == text.replace("\n", " "):
+            if text and " ".join(text.split()) == text.replace("\n", " ") and not self.added.search(text):
                 own = text.replace("\n", " \n").split(" ")
                 own[0] = "\r" + own[0]
                 words += own

@@ -27,7 +27,6 @@ def made_up_texts():
 def test_encoder_gives_the_tokenizer_s_own_ids(monkeypatch, remembered):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", remembered)
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     encoder = WordEncoder(TOKENIZER, 2)
     texts = [t or "" for t in made_up_texts()] + ["a. .. , x, x,, 's. ²."]
     for _ in range(2):  # the second time from memory
@@ -50,7 +49,6 @@ def test_packing_round_trip_and_random_access(bits):
 
 def test_files_round_trip(spark, tmp_path):
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     rows = [(1000 - 3 * i, t, 5) for i, t in enumerate(made_up_texts())]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(5)
     write_token_files(docs, str(tmp_path / "ids"), TOKENIZER, 2, block_ids=500)
