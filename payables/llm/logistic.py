@@ -35,7 +35,8 @@ class Logistic:
         return cls(centre, scale, weights)
 
     def logit(self, features: np.ndarray) -> np.ndarray:
-        return self.weights[0] + (features - self.centre) / self.scale @ self.weights[1:]
+        # Summed row by row, so that a row's value does not depend on the rows beside it.
+        return self.weights[0] + ((features - self.centre) / self.scale * self.weights[1:]).sum(axis=1)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """Probability of label 1."""

@@ -91,7 +91,7 @@ class Grammar:
         """Marks what stands up to ``NEGATION_REACH`` words after a negation."""
         left = 0
         for kind, weight in tokens:
-            left = NEGATION_REACH if kind == "negation" else max(0, left - 1)
+            left = NEGATION_REACH + 1 if kind == "negation" else max(0, left - 1)
             yield ("negated" if left and kind in ("insult", "threat") else kind), weight
 
     @staticmethod

@@ -11,6 +11,8 @@ def test_transducers_mark_how_a_word_is_used():
     assert grammar.accept("you are a blorf") == ("targeted insult", 2.0)
     assert grammar.accept("what a snarkish blorf") == ("insult", 5.0)
     assert grammar.accept("you are not a blorf") == ("negated", 2.0)
+    assert grammar.accept("you are not a complete blorf") == ("negated", 2.0)
+    assert grammar.accept("you are not a very complete blorf") == ("targeted insult", 2.0)
     assert grammar.accept("she said snarky things") == ("reported", 3.0)
     assert grammar.accept("i will hurt you") == ("threat", 1.0)
     assert grammar.accept("my knees hurt") is None
