@@ -1,8 +1,9 @@
 """Passages that repeat across documents, wherever in a paragraph they stand.
 
-Paragraphs seldom repeat as they are: a passage is quoted in the middle of
-other text.  So every stretch of ``passage_words`` consecutive words is looked
-at, in two steps.
+Whole paragraphs that are near copies of each other are found by MinHash bands
+(:mod:`payables.llm.near_paragraphs`).  But a passage is also quoted in the
+middle of other text.  So every stretch of ``passage_words`` consecutive words
+is looked at as well, in two steps.
 
 First, each stretch is stood for by its smallest run: of the runs of
 ``run_words`` words in it, the one with the smallest hash.  Neighbouring
@@ -22,7 +23,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,12 @@ from pyspark.sql import functions as F
 from payables.functions.components import connected_components
 from payables.functions.skew import join_dealt
 from payables.functions.storage import WorkingTables
+from payables.llm.near_paragraphs import near_paragraphs
 from payables.llm.texts import map_texts
+from payables.llm.word_runs import WORD_BITS, first_place, run_hashes, word_hashes
 
-#: An odd multiplier for hashes of word sequences.
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a hash that make room for a position, so that the smallest hash also says where it is.
 _PLACE_BITS = np.uint64(24)
-#: Bits of a place that number the word; those above are a checksum of the text, which keeps texts with one id apart.
-_WORD_BITS = 32
 
 _WORD = re.compile(rb"[^ \t\n\r\x0b\x0c]+")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
@@ -51,17 +49,6 @@ _FOUND_DDL = (
 )
 
 
-def run_hashes(words: np.ndarray, run_words: int) -> np.ndarray:
-    """A hash of each ``run_words`` consecutive word hashes, in order."""
-    count = max(0, len(words) - run_words + 1)
-    total = np.zeros(count, np.uint64)
-    for i in range(run_words):
-        total = total * _MIX + words[i : i + count]
-    total ^= total >> np.uint64(29)
-    total *= _MIX
-    return total ^ (total >> np.uint64(32))
-
-
 def smallest_runs(hashes: np.ndarray, stretch: int) -> np.ndarray:
     """Places of the smallest hash in each ``stretch`` consecutive ones; the last of equal ones."""
     if not len(hashes):
@@ -74,13 +61,7 @@ def smallest_runs(hashes: np.ndarray, stretch: int) -> np.ndarray:
 
 
 def _word_hashes(text: str) -> np.ndarray:
-    words = text.encode().lower().split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-
-
-def _first_place(text: str) -> int:
-    """The place of the text's first word."""
-    return (xxhash.xxh32_intdigest(text.encode()) >> 2) << _WORD_BITS
+    return word_hashes(text.encode().lower().split())
 
 
 def _runs(batch, texts, passage_words, run_words):
@@ -94,7 +75,7 @@ def _runs(batch, texts, passage_words, run_words):
         chosen = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
         # A document without runs keeps a row.
         ids.append(np.full(max(1, len(chosen)), document))
-        places.append(_first_place(text) + chosen if len(chosen) else [-1])
+        places.append(first_place(text) + chosen if len(chosen) else [-1])
         runs.append(hashes[chosen].view(np.int64) if len(chosen) else [0])
     place = np.concatenate(places)
     return {"id": np.concatenate(ids), "place": place, "run": pa.array(np.concatenate(runs), pa.int64(), mask=place < 0)}
@@ -105,7 +86,7 @@ def _stretches(batch, texts, passage_words, run_words):
     ids, places, stretches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     before = np.arange(run_words - passage_words, 1)
     for document, text, runs in zip(batch.column("id").to_pylist(), texts, batch.column("places")):
-        first = _first_place(text)
+        first = first_place(text)
         hashes = run_hashes(_word_hashes(text), passage_words)
         starts = np.unique(runs.values.to_numpy()[:, None] - first + before)
         starts = starts[(starts >= 0) & (starts < len(hashes))]
@@ -115,36 +96,36 @@ def _stretches(batch, texts, passage_words, run_words):
     return {"id": np.concatenate(ids), "place": np.concatenate(places), "stretch": np.concatenate(stretches)}
 
 
-def merged(starts: np.ndarray, length: int) -> list[dict]:
-    """The spans that stretches of ``length`` cover, from their sorted starts."""
+def merged(starts: np.ndarray, lengths: np.ndarray) -> list[dict]:
+    """The spans that stretches cover, from their sorted starts and their lengths."""
     if not len(starts):
         return []
-    cuts = np.flatnonzero(np.diff(starts) > length)
+    stops = np.maximum.accumulate(starts + lengths)
+    cuts = np.flatnonzero(starts[1:] > stops[:-1])
     return [
-        {"start": a, "stop": b + length}
-        for a, b in zip(starts[np.append(0, cuts + 1)].tolist(), starts[np.append(cuts, len(starts) - 1)].tolist())
+        {"start": a, "stop": b}
+        for a, b in zip(starts[np.append(0, cuts + 1)].tolist(), stops[np.append(cuts, len(stops) - 1)].tolist())
     ]
 
 
-def _join_up(batches, passage_words):
+def _join_up(batches):
     for batch in batches:
         out = {name: [] for name in _FOUND.names}
         for document, found in zip(batch.column("id").to_pylist(), batch.column("found")):
-            place, first_id, first_place = (found.values.field(i).to_numpy() for i in range(3))
-            order = np.argsort(place, kind="stable")
-            place, first_id, first_place = place[order], first_id[order], first_place[order]
-            shared = merged(place, passage_words)
+            columns = np.stack([found.values.field(i).to_numpy() for i in range(4)])
+            place, length, first_id, origin = columns[:, np.lexsort(columns[1::-1])]
+            shared = merged(place, length)
             # One link stands for all stretches that follow one another here and in the first document.
             new = np.ones(len(place), bool)
-            new[1:] = (np.diff(first_id) != 0) | (np.diff(place) != 1) | (np.diff(first_place) != 1)
+            new[1:] = (np.diff(first_id) != 0) | (np.diff(place) != 1) | (np.diff(origin) != 1)
             new &= first_id != document
             starts = np.array([s["start"] for s in shared])
             span = starts[np.searchsorted(starts, place[new], "right") - 1]
             out["id"].append(document)
             out["shared"].append(shared)
-            out["removed"].append(merged(place[first_id < document], passage_words))
+            out["removed"].append(merged(place[first_id < document], length[first_id < document]))
             out["links"].append(
-                [{"start": a, "first_id": b, "first_place": c} for a, b, c in zip(span.tolist(), first_id[new].tolist(), first_place[new].tolist())]
+                [{"start": a, "first_id": b, "first_place": c} for a, b, c in zip(span.tolist(), first_id[new].tolist(), origin[new].tolist())]
             )
         yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in _FOUND], schema=_FOUND)
 
@@ -164,8 +145,10 @@ def _compared(docs: DataFrame, id_column: str, text_column: str, passage_words:
     repeated = around.groupBy("stretch").agg(first, F.max("id").alias("last_id")).where("first.id < last_id")
     # Written, so that the join deals out both sides anew and a stretch that very many documents have can be split.
     repeated = tables.save(repeated.select("stretch", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place")), "repeated")
-    found = around.join(repeated, "stretch").groupBy("id").agg(F.collect_set(F.struct("place", "first_id", "first_place")).alias("found"))
-    return runs, tables.save(found.mapInArrow(partial(_join_up, passage_words=passage_words), _FOUND_DDL), "found")
+    copies = around.join(repeated, "stretch").withColumn("length", F.lit(passage_words).cast("long")).drop("stretch")
+    copies = copies.unionByName(near_paragraphs(rows, min_words=passage_words))
+    found = copies.groupBy("id").agg(F.collect_set(F.struct("place", "length", "first_id", "first_place")).alias("found"))
+    return runs, tables.save(found.mapInArrow(_join_up, _FOUND_DDL), "found")
 
 
 def _clusters(found: DataFrame) -> DataFrame:
@@ -191,8 +174,9 @@ def repeated_passages(
     ``repeated`` (whether there are any), and ``cluster_id``: the smallest
     document id among the passages that hang together with its own, or NULL.
 
-    A passage is found if and only if two documents share ``passage_words``
-    words or more in a row.  Words are split at ASCII white space and compared
+    A passage is found if two documents share ``passage_words`` words or more
+    in a row, or if it is a paragraph of as many words and a near copy of one in
+    another document (:mod:`payables.llm.near_paragraphs`).  Words are split at ASCII white space and compared
     without regard to the case of A-Z.  NULL, empty and short texts have no
     passages.  Rows with equal ids count as one document; rows with a NULL id
     are left out.  Other columns are ignored.
@@ -227,8 +211,8 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 def _cut(batch, texts):
     cleaned, passages = [], []
     for text, given, removed in zip(texts, batch.column("text").is_valid().to_pylist(), batch.column("removed").to_pylist()):
-        first = _first_place(text)
-        own = [(s["start"] - first, s["stop"] - first) for s in removed or () if s["start"] >> _WORD_BITS == first >> _WORD_BITS]
+        first = first_place(text)
+        own = [(s["start"] - first, s["stop"] - first) for s in removed or () if s["start"] >> WORD_BITS == first >> WORD_BITS]
         cleaned.append(cut_words(text, own) if given else None)
         passages.append([{"start": a, "stop": b} for a, b in own])
     return {"id": batch.column("id"), "passages": passages, "text": cleaned}
