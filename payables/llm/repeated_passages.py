@@ -134,6 +134,7 @@ def _compared(docs: DataFrame, id_column: str, text_column: str, passage_words:
     """Two tables: all compared runs ``(id, place, run)``, and the passages of each document that has any."""
     tables = WorkingTables(docs.sparkSession, "passages")
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    near = near_paragraphs(rows, min_words=passage_words)
     lengths = {"passage_words": passage_words, "run_words": run_words}
     runs = tables.save(map_texts(rows, "text", partial(_runs, **lengths), _RUNS, "id long, place long, run long"), "runs")
     known = runs.where("run IS NOT NULL")
@@ -141,14 +142,18 @@ def _compared(docs: DataFrame, id_column: str, text_column: str, passage_words:
     places = join_dealt(known, shared.select("run"), ["run"], "id").groupBy("id").agg(F.collect_set("place").alias("places"))
     around = map_texts(rows.join(places, "id"), "text", partial(_stretches, **lengths), _STRETCHES, "id long, place long, stretch long")
     around = tables.save(around, "stretches")
+    tables.release_shuffles()
     first = F.min(F.struct("id", "place")).alias("first")
     repeated = around.groupBy("stretch").agg(first, F.max("id").alias("last_id")).where("first.id < last_id")
     # Written, so that the join deals out both sides anew and a stretch that very many documents have can be split.
     repeated = tables.save(repeated.select("stretch", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place")), "repeated")
     copies = around.join(repeated, "stretch").withColumn("length", F.lit(passage_words).cast("long")).drop("stretch")
-    copies = copies.unionByName(near_paragraphs(rows, min_words=passage_words))
+    copies = copies.unionByName(near)
     found = copies.groupBy("id").agg(F.collect_set(F.struct("place", "length", "first_id", "first_place")).alias("found"))
-    return runs, tables.save(found.mapInArrow(_join_up, _FOUND_DDL), "found")
+    found = tables.save(found.mapInArrow(_join_up, _FOUND_DDL), "found")
+    for name in ("stretches", "repeated"):
+        tables.drop(name)
+    return runs, found
 
 
 def _clusters(found: DataFrame) -> DataFrame:
