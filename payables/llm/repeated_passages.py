@@ -96,25 +96,25 @@ def _stretches(batch, texts, passage_words, run_words):
     return {"id": np.concatenate(ids), "place": np.concatenate(places), "stretch": np.concatenate(stretches)}
 
 
-def merged(starts: np.ndarray, lengths: np.ndarray) -> list[dict]:
-    """The spans that stretches cover, from their sorted starts and their lengths."""
+def merged(starts: np.ndarray, length: int) -> list[dict]:
+    """The spans that stretches of ``length`` cover, from their sorted starts."""
     if not len(starts):
         return []
-    stops = np.maximum.accumulate(starts + lengths)
-    cuts = np.flatnonzero(starts[1:] > stops[:-1])
+    cuts = np.flatnonzero(np.diff(starts) > length)
     return [
-        {"start": a, "stop": b}
-        for a, b in zip(starts[np.append(0, cuts + 1)].tolist(), stops[np.append(cuts, len(stops) - 1)].tolist())
+        {"start": a, "stop": b + length}
+        for a, b in zip(starts[np.append(0, cuts + 1)].tolist(), starts[np.append(cuts, len(starts) - 1)].tolist())
     ]
 
 
-def _join_up(batches):
+def _join_up(batches, passage_words):
     for batch in batches:
         out = {name: [] for name in _FOUND.names}
         for document, found in zip(batch.column("id").to_pylist(), batch.column("found")):
-            columns = np.stack([found.values.field(i).to_numpy() for i in range(4)])
-            place, length, first_id, origin = columns[:, np.lexsort(columns[1::-1])]
-            shared = merged(place, length)
+            place, first_id, origin = (found.values.field(i).to_numpy() for i in range(3))
+            order = np.argsort(place, kind="stable")
+            place, first_id, origin = place[order], first_id[order], origin[order]
+            shared = merged(place, passage_words)
             # One link stands for all stretches that follow one another here and in the first document.
             new = np.ones(len(place), bool)
             new[1:] = (np.diff(first_id) != 0) | (np.diff(place) != 1) | (np.diff(origin) != 1)
@@ -123,7 +123,7 @@ def _join_up(batches):
             span = starts[np.searchsorted(starts, place[new], "right") - 1]
             out["id"].append(document)
             out["shared"].append(shared)
-            out["removed"].append(merged(place[first_id < document], length[first_id < document]))
+            out["removed"].append(merged(place[first_id < document], passage_words))
             out["links"].append(
                 [{"start": a, "first_id": b, "first_place": c} for a, b, c in zip(span.tolist(), first_id[new].tolist(), origin[new].tolist())]
             )
@@ -131,10 +131,14 @@ def _join_up(batches):
 
 
 def _compared(docs: DataFrame, id_column: str, text_column: str, passage_words: int, run_words: int) -> tuple[DataFrame, DataFrame]:
-    """Two tables: all compared runs ``(id, place, run)``, and the passages of each document that has any."""
-    tables = WorkingTables(docs.sparkSession, "passages")
+    """Two tables: the number of compared ``runs`` of each document, and the passages of each document that has any."""
+    tables = WorkingTables(docs.sparkSession, "passages", compression="zstd")
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    near = near_paragraphs(rows, min_words=passage_words)
+    # A near copy counts as the stretches that cover it from end to end.
+    last = F.col("length") - passage_words
+    offsets = F.array_union(F.sequence(F.lit(0).cast("long"), last, F.lit(passage_words).cast("long")), F.array(last))
+    near = near_paragraphs(rows, min_words=passage_words).withColumn("offset", F.explode(offsets))
+    near = near.select("id", (F.col("place") + F.col("offset")).alias("place"), "first_id", "first_place")
     lengths = {"passage_words": passage_words, "run_words": run_words}
     runs = tables.save(map_texts(rows, "text", partial(_runs, **lengths), _RUNS, "id long, place long, run long"), "runs")
     known = runs.where("run IS NOT NULL")
@@ -142,19 +146,20 @@ def _compared(docs: DataFrame, id_column: str, text_column: str, passage_words:
     places = join_dealt(known, shared.select("run"), ["run"], "id").groupBy("id").agg(F.collect_set("place").alias("places"))
     around = map_texts(rows.join(places, "id"), "text", partial(_stretches, **lengths), _STRETCHES, "id long, place long, stretch long")
     around = tables.save(around, "stretches")
+    counts = tables.save(runs.groupBy("id").agg(F.count("run").alias("runs")), "counts")
+    tables.drop("runs")
     tables.release_shuffles()
     first = F.min(F.struct("id", "place")).alias("first")
     repeated = around.groupBy("stretch").agg(first, F.max("id").alias("last_id")).where("first.id < last_id")
     # Written, so that the join deals out both sides anew and a stretch that very many documents have can be split.
     repeated = tables.save(repeated.select("stretch", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place")), "repeated")
     tables.release_shuffles()
-    copies = around.join(repeated, "stretch").withColumn("length", F.lit(passage_words).cast("long")).drop("stretch")
-    copies = copies.unionByName(near)
-    found = copies.groupBy("id").agg(F.collect_set(F.struct("place", "length", "first_id", "first_place")).alias("found"))
-    found = tables.save(found.mapInArrow(_join_up, _FOUND_DDL), "found")
+    copies = around.join(repeated, "stretch").drop("stretch").unionByName(near)
+    found = copies.groupBy("id").agg(F.collect_set(F.struct("place", "first_id", "first_place")).alias("found"))
+    found = tables.save(found.mapInArrow(partial(_join_up, passage_words=passage_words), _FOUND_DDL), "found")
     for name in ("stretches", "repeated"):
         tables.drop(name)
-    return runs, found
+    return counts, found
 
 
 def _clusters(found: DataFrame) -> DataFrame:
@@ -187,14 +192,14 @@ def repeated_passages(
     passages.  Rows with equal ids count as one document; rows with a NULL id
     are left out.  Other columns are ignored.
     """
-    runs, found = _compared(docs, id_column, text_column, passage_words, run_words)
+    counts, found = _compared(docs, id_column, text_column, passage_words, run_words)
 
     def words(spans: str):
         return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.stop - s.start)
 
     none = F.lit(None).cast("long")
     zero = F.lit(0).cast("long")
-    parts = runs.select("id", F.col("run").isNotNull().cast("long").alias("runs"), zero.alias("shared"), zero.alias("removed"), none.alias("cluster_id"))
+    parts = counts.select("id", "runs", zero.alias("shared"), zero.alias("removed"), none.alias("cluster_id"))
     parts = parts.unionByName(found.select("id", zero.alias("runs"), words("shared").alias("shared"), words("removed").alias("removed"), none.alias("cluster_id")))
     parts = parts.unionByName(_clusters(found).select("id", zero.alias("runs"), zero.alias("shared"), zero.alias("removed"), "cluster_id"))
     return parts.groupBy(F.col("id").alias(id_column)).agg(
