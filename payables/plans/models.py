@@ -100,12 +100,14 @@ def late_payment_risk(
 ) -> DataFrame:
     """Probability that each installment due in [score_from, score_to) is paid > 30 days late.
 
+    Installments without any valid payment are left out, as it is not known how late they will be.
     Trains on the installments whose deadline passed before ``score_from``, so
     no payment after that date is looked at.
     """
     feats = installment_features(t, company_id)
     train = feats.where(F.col("deadline") < ts_lit(score_from))
     score = feats.where((F.col("due_date") >= ts_lit(score_from)) & (F.col("due_date") < ts_lit(score_to)))
+    score = score.where(F.col("late").isNotNull())
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
