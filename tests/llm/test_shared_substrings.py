@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from payables.functions.storage import WorkingTables
 from payables.llm import shared_substrings
 from payables.llm.shared_substrings import without_shared_substrings
 
@@ -56,3 +57,21 @@ def test_odd_tables(spark):
     assert without_shared_substrings(df.limit(0)).collect() == []
     with pytest.raises(ValueError):
         without_shared_substrings(df, min_bytes=20)
+
+
+def test_stretches_are_compared_in_parts(spark, monkeypatch):
+    sizes = []
+    save = WorkingTables.save
+
+    def counted(self, df, name, **options):
+        saved = save(self, df, name, **options)
+        if name == "different":
+            sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(WorkingTables, "save", counted)
+    draw = random.Random(5)
+    common = "".join(draw.choices("abcdefgh ", k=9000))
+    rows = [(i, common[at : at + 600]) for i, at in enumerate(draw.choices(range(8400), k=60))]
+    without_shared_substrings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert 0 < max(sizes) < sum(sizes) / 2
