@@ -19,15 +19,19 @@ from payables.functions.money import AMOUNT, converted, gate, local_factor, nz
 from payables.functions.storage import exists, is_folder
 from payables.sources.tables import SCHEMAS, table_path
 
+#: Bytes of the files that a micro-batch reads of a table.  Each batch writes a version of all state, so small ones cost the most.
+BATCH_BYTES = 1 << 28
+
+
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A table read as a file stream, one file per micro-batch, oldest first.
+    """A table read as a file stream, :data:`BATCH_BYTES` per micro-batch, oldest files first.
 
     A table stored as a folder of files is streamed from that folder; a
     table stored as one file is streamed from its parent folder, filtered
     to that file name.
     """
     path = table_path(location, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if not is_folder(spark, path):
         path, _, file = path.rpartition("/")
         reader = reader.option("pathGlobFilter", file)

@@ -111,6 +111,8 @@ def test_late_payments_change_the_count_of_their_day(spark, tmp_path):
     arrive(1, day=2)
     arrive(2, day=20)
     assert counts() == {2: 1, 20: 1}
+    # Small files share a batch, as each batch writes all state anew.
+    assert len(list((tmp_path / "state" / "daily_payments").glob("batch=*"))) == 1
     arrive(3, day=2)
     assert counts() == {2: 2, 20: 1}
 
