@@ -3,13 +3,18 @@
 Each job reads its source tables as file streams in file order, keeps its
 state in checkpoints under one job folder, and runs until the available
 input is consumed (``availableNow``); run again, it resumes from its
-checkpoints.  Each micro-batch adds the totals that it changed to the result,
-where the latest total of a key counts.
+checkpoints.
+
+Headers and details that wait for each other, and the totals of what matched,
+are kept as tables with one folder per micro-batch.  A batch that runs again
+after a stop replaces its own folders, so nothing is lost or counted twice, and
+what is kept may be far larger than memory.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +24,8 @@ from payables.functions.money import AMOUNT, converted, gate, local_factor, nz
 from payables.functions.storage import exists, is_folder
 from payables.sources.tables import SCHEMAS, table_path
 
-#: Bytes of the files that a micro-batch reads of a table.  Each batch writes a version of all state, so small ones cost the most.
-BATCH_BYTES = 1 << 28
+#: Bytes of the files that a micro-batch reads of a table.  Each batch looks at all that came before, so small ones cost the most.
+BATCH_BYTES = 1 << 30
 
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -46,27 +51,53 @@ def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     )
 
 
-def match_details(headers: DataFrame, details: DataFrame, key: str, detail_id: str) -> DataFrame:
-    """Each detail row with its header, as soon as both have arrived, in either order.
+def _run_matches(
+    headers: DataFrame, details: DataFrame, key: str, detail_id: str, summarise: Callable[[DataFrame], DataFrame], root: str, name: str
+) -> DataFrame:
+    """Match two streams until the input is consumed, and return ``summarise`` of the matches of each micro-batch.
 
-    Details that arrive again are dropped by ``detail_id``.  There is no
-    watermark: headers and details wait for each other however long it takes.
+    Each detail row meets its header as soon as both have arrived, in either
+    order and however long it takes.  Details that arrive again are dropped by
+    ``detail_id``.
     """
-    return details.dropDuplicates([detail_id]).join(headers, key)
+    folder = os.path.join(root, name)
+    arriving = headers.select(F.struct("*").alias("header")).unionByName(details.select(F.struct("*").alias("detail")), allowMissingColumns=True)
 
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def save(rows: DataFrame, table: str) -> DataFrame:
+            path = f"{folder}/{table}/batch={epoch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        def earlier(rows: DataFrame, table: str) -> DataFrame:
+            return spark.read.schema(rows.schema).parquet(*[f"{folder}/{table}/batch={n}" for n in range(epoch_id)])
+
+        new_headers = save(batch.where("header IS NOT NULL").select("header.*"), "headers")
+        new_details = batch.where("detail IS NOT NULL").select("detail.*").dropDuplicates([detail_id])
+        if epoch_id:
+            old_details = earlier(new_details, "details")
+            seen = old_details.select(F.col(detail_id).alias("_seen"))
+            new_details = save(new_details.join(seen, F.col(detail_id).eqNullSafe(F.col("_seen")), "left_anti"), "details")
+            all_headers = new_headers.unionByName(earlier(new_headers, "headers"))
+            matches = new_details.join(all_headers, key).unionByName(old_details.join(new_headers, key))
+        else:
+            matches = save(new_details, "details").join(new_headers, key)
+        save(summarise(matches), "changes")
 
-def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Append a stream to a Parquet sink (exactly once) until the input is consumed; return the sink as a stream."""
     query = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        arriving.writeStream.option("checkpointLocation", os.path.join(root, "_chk", name))
+        .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return stream.sparkSession.readStream.schema(stream.schema).parquet(sink)
+    spark = headers.sparkSession
+    none = spark.createDataFrame([], headers.schema).join(spark.createDataFrame([], details.schema), key)
+    changes = summarise(none)
+    stored = f"{folder}/changes"
+    return spark.read.schema(changes.schema).parquet(f"{stored}/batch=*") if exists(spark, stored) else changes
 
 
 def _run_aggregate(aggregate: DataFrame, keys: list[str], result: str, checkpoint: str) -> DataFrame:
@@ -94,23 +125,25 @@ def _valid() -> F.Column:
     return (F.col("applied") == 1) & (F.col("voided") == 0)
 
 
-def _paid_lines(spark: SparkSession, location: str, keep: F.Column) -> DataFrame:
+def _run_paid_lines(
+    spark: SparkSession, location: str, keep: F.Column, summarise: Callable[[DataFrame], DataFrame], root: str, name: str
+) -> DataFrame:
     headers = read_stream(spark, location, "payments").where(keep).select("payment_id", "supplier_id")
     lines = read_stream(spark, location, "payment_lines").select("line_id", "payment_id", "installment_id", "paid_local")
-    return match_details(headers, lines, "payment_id", "line_id")
+    return _run_matches(headers, lines, "payment_id", "line_id", summarise, root, name)
 
 
 def installment_paid(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Running total paid per installment from valid payment lines (any company)."""
-    lines = _run_to_sink(
-        _paid_lines(spark, location, _valid()), os.path.join(root, "valid_lines"), os.path.join(root, "_chk", "match")
-    )
-    totals = (
-        lines.where(F.col("installment_id").isNotNull())
-        .groupBy("installment_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(nz(F.col("paid_local"))).cast(AMOUNT).alias("paid_local_total"))
+
+    def totals(lines: DataFrame) -> DataFrame:
+        named = lines.where(F.col("installment_id").isNotNull()).groupBy("installment_id")
+        return named.agg(F.count(F.lit(1)).alias("lines"), F.sum(nz(F.col("paid_local"))).cast(AMOUNT).alias("paid_local_total"))
+
+    changes = _run_paid_lines(spark, location, _valid(), totals, root, "paid_lines")
+    return changes.groupBy("installment_id").agg(
+        F.sum("lines").alias("lines"), F.sum("paid_local_total").cast(AMOUNT).alias("paid_local_total")
     )
-    return _run_aggregate(totals, ["installment_id"], os.path.join(root, "installment_paid"), os.path.join(root, "_chk", "totals"))
 
 
 def daily_payments(spark: SparkSession, location: str, root: str) -> DataFrame:
@@ -135,15 +168,6 @@ def supplier_open_balance(spark: SparkSession, location: str, root: str, company
         "charge_id", "company_id", "supplier_id", "doc_type_id", "currency_id", "exchange_rate", "foreign_rate"
     )
     installments = read_stream(spark, location, "installments").select("installment_id", "charge_id", "principal", "vat")
-    inst = _run_to_sink(
-        match_details(charges, installments, "charge_id", "installment_id"),
-        os.path.join(root, "charge_installments"),
-        os.path.join(root, "_chk", "charges"),
-    )
-    lines = _run_to_sink(
-        _paid_lines(spark, location, company & _valid()), os.path.join(root, "company_lines"), os.path.join(root, "_chk", "lines")
-    )
-
     ctx = (
         spark.read.schema(SCHEMAS["companies"]).parquet(table_path(location, "companies"))
         .join(spark.read.schema(SCHEMAS["ap_config"]).parquet(table_path(location, "ap_config")), "company_id", "left")
@@ -153,19 +177,22 @@ def supplier_open_balance(spark: SparkSession, location: str, root: str, company
             F.coalesce("fx_doc_type_id", F.lit(0).cast("bigint")).alias("fx_doc_type_id"),
         )
     )
-    inst = inst.join(F.broadcast(ctx), "company_id")
     factor = local_factor(F.col("currency_id"), F.col("local_currency_id"), F.col("exchange_rate"), F.col("foreign_rate"))
     amount = converted(F.col("principal") + F.col("vat"), factor)
     is_fx = F.col("doc_type_id") == F.col("fx_doc_type_id")
     amount = gate(amount, is_fx, F.col("currency_id") == F.col("local_currency_id"))
-    zero = F.lit(0).cast(AMOUNT)
-    charged = inst.select("supplier_id", amount.alias("charged"), zero.alias("paid"))
-    paid = lines.select("supplier_id", zero.alias("charged"), nz(F.col("paid_local")).alias("paid"))
-    totals = charged.unionByName(paid).groupBy("supplier_id").agg(
-        F.coalesce(F.sum("charged"), F.lit(0)).cast(AMOUNT).alias("charged"),
-        F.coalesce(F.sum("paid"), F.lit(0)).cast(AMOUNT).alias("paid"),
-    )
-    out = _run_aggregate(
-        totals, ["supplier_id"], os.path.join(root, "supplier_open_balance"), os.path.join(root, "_chk", "balances")
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(AMOUNT)
+
+    def charged(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(ctx), "company_id").groupBy("supplier_id").agg(total(amount).alias("charged"))
+
+    def paid(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("supplier_id").agg(total(F.col("paid_local")).alias("paid"))
+
+    sides = _run_matches(charges, installments, "charge_id", "installment_id", charged, root, "charged_installments").unionByName(
+        _run_paid_lines(spark, location, company & _valid(), paid, root, "company_paid_lines"), allowMissingColumns=True
     )
+    out = sides.groupBy("supplier_id").agg(total(F.col("charged")).alias("charged"), total(F.col("paid")).alias("paid"))
     return out.select("supplier_id", "charged", "paid", (F.col("charged") - F.col("paid")).cast(AMOUNT).alias("open"))
