@@ -100,6 +100,38 @@ def test_streams_match_lines_and_headers_in_any_order_over_restarts(spark, tmp_p
     assert paid() == {50: (2, D(12)), 60: (1, D(0))}
 
 
+def test_open_balances_of_suppliers_grow_with_streams_in_any_order(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+
+    def arrive(table, rows):
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    def balances():
+        rows = jobs.supplier_open_balance(spark, str(tmp_path), f"{tmp_path}/state").collect()
+        return {r.supplier_id: (r.charged, r.paid, r.open) for r in rows}
+
+    def charge(charge_id, supplier_id):
+        return (charge_id, 100, supplier_id, 1, 1, "A", charge_id, None, day, day, None, D(1), D(1))
+
+    # Made-up documents: charge 2 and payment 6 come after their installments and lines.
+    arrive("companies", [(100, 1, 2, 1)])
+    arrive("ap_config", [(100, 9)])
+    arrive("charges", [charge(1, 7)])
+    arrive("installments", [(10, 1, 1, day, D(100), D(10)), (20, 2, 1, day, D(50), D(0)), (21, 2, 2, day, None, D(0))])
+    arrive("payments", [(5, 100, 7, 6, 1, "P", 5, day, day, None, 1, 0)])
+    arrive("payment_lines", [(1, 5, 10, D(30), None), (2, 6, 20, D(5), None)])
+    assert balances() == {7: (D(110), D(30), D(80))}
+    # Matching keeps a few tables, not several state files for each of many partitions.
+    assert len([f for f in (tmp_path / "state").rglob("*") if f.is_file()]) < 100
+    arrive("charges", [charge(2, 8)])
+    arrive("installments", [(10, 1, 1, day, D(100), D(10))])
+    arrive("payments", [(6, 100, 9, 6, 1, "P", 6, day, day, None, 1, 0)])
+    arrive("payment_lines", [(1, 5, 10, D(30), None)])
+    want = {7: (D(110), D(30), D(80)), 8: (D(50), D(0), D(50)), 9: (D(0), D(5), D(-5))}
+    assert balances() == want
+    assert balances() == want
+
+
 def test_late_payments_change_the_count_of_their_day(spark, tmp_path):
     def arrive(payment_id, day):
         row = (payment_id, 100, 7, 6, 1, "P", payment_id, dt.datetime(2024, 1, day, 9), None, None, 1, 0)
