@@ -7,10 +7,10 @@ intact and a repeated merge of the same cutoff changes nothing.
 
 ``month_end_aging_totals`` computes the aging totals of every month end in
 one pass instead of running one report per cutoff.  Every contribution to a
-report group (an installment, a matched payment line, a debit line) is
-constant over a range of month ends, so it becomes a "+value" row at the
-first month it applies and a "-value" row where it stops.  Summing these
-per group and month, then accumulating over months, gives every group's
+report group (an installment, a matched payment line, a debit line) changes
+at two month ends at most: when it enters, and when it falls due or stops.
+Groups go by two hashes of their labels, so that no label is shuffled.
+Summing the changes per group and month, then accumulating over months, gives every group's
 state at every month end; a group's contribution to the totals then
 changes only at its own change months.  All work is linear in the input,
 and a hot group collapses to at most one row per month before any window.
@@ -91,144 +91,95 @@ def month_index(ts: F.Column, first: dt.date, strict: bool) -> F.Column:
     return (months + F.when(after, 1).otherwise(0)).cast("int")
 
 
-def _atoms(charges: DataFrame, payments: DataFrame, first: dt.date, n: int) -> DataFrame:
-    """Interval contributions (start month, end month, measures) per report group."""
-    zero = F.lit(0).cast(AMOUNT)
-    never = F.lit(n)
-    key = REPORT_KEY
-
-    c = charges.select(
-        *key,
-        "installment_id",
-        F.col("amount").alias("v"),
-        month_index(F.col("effective_date"), first, strict=False).alias("m_c"),
-        F.when(F.col("due_date").isNull(), None)
-        .otherwise(month_index(F.col("due_date"), first, strict=True))
-        .alias("m_due"),
-    )
+_GROUP = ["group_1", "group_2"]
+_MEASURES = ["balance", "nonnull", "debit", "overdue", "upcoming"]
+_TOTALS = ["documents", "overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"]
 
-    def atom(df, start, end, amount=None, nonnull=None, present=None, paid=None, debit=None, overdue=None, upcoming=None):
-        return df.select(
-            *key,
-            start.cast("int").alias("start"),
-            end.cast("int").alias("end"),
-            (amount if amount is not None else zero).cast(AMOUNT).alias("amount"),
-            (nonnull if nonnull is not None else F.lit(0)).cast("long").alias("nonnull"),
-            (present if present is not None else F.lit(0)).cast("long").alias("present"),
-            (paid if paid is not None else zero).cast(AMOUNT).alias("paid"),
-            (debit if debit is not None else zero).cast(AMOUNT).alias("debit"),
-            (overdue if overdue is not None else zero).cast(AMOUNT).alias("overdue"),
-            (upcoming if upcoming is not None else zero).cast(AMOUNT).alias("upcoming"),
-        )
 
-    has_v = F.col("v").isNotNull()
-    bucketed = has_v & F.col("m_due").isNotNull()
-    overdue_from = F.greatest(F.col("m_c"), F.coalesce(F.col("m_due"), never))
-    parts = [
-        atom(c, F.col("m_c"), never, amount=nz(F.col("v")), nonnull=has_v.cast("long"), present=F.lit(1)),
-        atom(c.where(bucketed), F.col("m_c"), F.least(F.col("m_due"), never), upcoming=F.col("v")),
-        atom(c.where(bucketed), overdue_from, never, overdue=F.col("v")),
-    ]
+def _group_columns(prefix: str = "") -> list[F.Column]:
+    """128 bits that stand for the report group of a row; NULL labels differ from any text."""
+    labels = [part for k in REPORT_KEY for part in (F.col(k), F.col(k).isNull())]
+    return [F.xxhash64(*labels).alias(f"{prefix}group_1"), F.xxhash64(*reversed(labels)).alias(f"{prefix}group_2")]
 
-    lines = payments.select(
-        *[F.col(k).alias(f"p_{k}") for k in key],
-        "installment_id",
-        nz(F.col("amount")).alias("a"),
-        month_index(F.col("effective_date"), first, strict=False).alias("m_p"),
-    )
-    charge_info = c.select(*[F.col(k).alias(f"c_{k}") for k in key], "installment_id", "v", "m_c", "m_due")
-    named = lines.where(F.col("installment_id").isNotNull()).join(charge_info, "installment_id", "left")
 
-    def grouped(df, prefix, *cols):
-        return df.select(*[F.col(f"{prefix}{k}").alias(k) for k in key], *cols)
+def _change(prefix: str, month: F.Column, **measures: F.Column) -> F.Column:
+    """Change of a group's measures at a month; none where ``month`` is NULL."""
+    zero = {c: F.lit(0).cast("long" if c == "nonnull" else AMOUNT) for c in _MEASURES}
+    values = [(measures[c].cast("long" if c == "nonnull" else AMOUNT) if c in measures else zero[c]).alias(c) for c in _MEASURES]
+    return F.struct(*[F.col(f"{prefix}{g}").alias(g) for g in _GROUP], month.cast("int").alias("m"), *values)
 
-    matched = grouped(
-        named.where(F.col("m_c").isNotNull()), "c_", F.greatest("m_p", "m_c").alias("s"), "m_due", "v", "a"
-    )
-    neg = -F.col("a")
-    m_bucketed = matched.where(F.col("v").isNotNull() & F.col("m_due").isNotNull())
-    parts += [
-        atom(matched, F.col("s"), never, paid=neg),
-        atom(m_bucketed, F.col("s"), F.least(F.col("m_due"), never), upcoming=neg),
-        atom(m_bucketed, F.greatest(F.col("s"), F.col("m_due")), never, overdue=neg),
+
+def _value_changes(prefix: str, start: F.Column, value: F.Column, nonnull: F.Column) -> list[F.Column]:
+    """Changes by a value that enters at ``start`` and goes from upcoming to overdue at ``m_due``."""
+    aged = F.when(F.col("v").isNotNull() & F.col("m_due").isNotNull(), value).otherwise(F.lit(0))
+    late = F.coalesce(F.col("m_due") <= start, F.lit(False))
+    return [
+        _change(
+            prefix, start, balance=value, nonnull=nonnull, overdue=F.when(late, aged).otherwise(F.lit(0)), upcoming=F.when(late, F.lit(0)).otherwise(aged)
+        ),
+        _change(prefix, F.when(F.col("m_due") > start, F.col("m_due")), overdue=aged, upcoming=-aged),
     ]
 
+
+def _group_changes(charges: DataFrame, payments: DataFrame, first: dt.date, n: int) -> DataFrame:
+    """Changes of each report group's measures per month, from 0 to ``n - 1``."""
+    entry = F.greatest(month_index(F.col("effective_date"), first, strict=False), F.lit(0))
+    due = F.when(F.col("due_date").isNotNull(), month_index(F.col("due_date"), first, strict=True))
+    c = charges.select(*_group_columns("c_"), "installment_id", F.col("amount").alias("v"), entry.alias("m_c"), due.alias("m_due"))
+    lines = payments.select(*_group_columns("p_"), "installment_id", nz(F.col("amount")).alias("a"), entry.alias("m_p"))
+    named = lines.where(F.col("installment_id").isNotNull()).join(c, "installment_id", "left")
+    advances = lines.where(F.col("installment_id").isNull())
+
     # Lines naming an installment outside the ledger are debits until it enters
     # (forever if it never does); advances are debits from their payment on.
-    debits = grouped(named, "p_", "m_p", "m_c", "a").unionByName(
-        grouped(lines.where(F.col("installment_id").isNull()), "p_", "m_p", F.lit(None).cast("int").alias("m_c"), "a")
-    )
-    parts.append(
-        atom(debits, F.col("m_p"), F.coalesce(F.col("m_c"), never), nonnull=F.lit(1), present=F.lit(1), debit=neg)
-    )
+    is_debit = F.col("m_c").isNull() | (F.col("m_p") < F.col("m_c"))
+    one, paid = F.lit(1), -F.col("a")
+    debit = [
+        _change("p_", F.when(is_debit, F.col("m_p")), nonnull=one, debit=paid),
+        _change("p_", F.when(is_debit, F.col("m_c")), nonnull=-one, debit=-paid),
+    ]
+    both = F.when(F.col("m_c").isNotNull(), F.greatest("m_p", "m_c"))
+    charged = c.select(F.inline(F.array(*_value_changes("c_", F.col("m_c"), nz(F.col("v")), F.col("v").isNotNull()))))
+    settled = named.unionByName(advances, allowMissingColumns=True).select(F.inline(F.array(*_value_changes("c_", both, paid, F.lit(0)), *debit)))
+    return charged.unionByName(settled).where(F.col("m") < n).groupBy(*_GROUP, "m").agg(*[F.sum(c).alias(c) for c in _MEASURES])
 
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("start", F.greatest(F.col("start"), F.lit(0))).where(
-        (F.col("start") < F.col("end")) & (F.col("start") < n)
-    )
 
+def month_end_total_changes(t: Tables, p: Params, first: dt.date, last: dt.date) -> DataFrame:
+    """How the totals of the aging report change at each month end; the first has all from before.
 
-_MEASURES = ["amount", "nonnull", "present", "paid", "debit", "overdue", "upcoming"]
+    At most one row per month end, with ``as_of`` and the columns of
+    :func:`month_end_aging_totals`.
+    """
+    ends = month_ends(first, last)
+    horizon = p.with_(as_of=dt.datetime.combine(ends[-1], dt.time()))
+    deltas = _group_changes(charge_movements(t, horizon), payment_movements(t, horizon), first, len(ends))
 
+    group = Window.partitionBy(*_GROUP).orderBy("m")
+    upto = group.rowsBetween(Window.unboundedPreceding, 0)
+    state = deltas.select(*_GROUP, "m", *[F.sum(c).over(upto).alias(c) for c in _MEASURES])
+    net = F.col("balance") + F.col("debit")
+    included = (F.col("nonnull") > 0) & (net != 0)
+    shown = [F.lit(1), F.col("overdue"), F.col("upcoming"), F.col("balance"), F.col("debit"), net]
+    contributions = state.select(*_GROUP, "m", *[F.when(included, value).otherwise(F.lit(0)).alias(c) for c, value in zip(_TOTALS, shown)])
+    changes = contributions.select("m", *[(F.col(c) - F.coalesce(F.lag(c).over(group), F.lit(0))).alias(c) for c in _TOTALS])
+    as_of = F.last_day(F.add_months(F.lit(first), F.col("m"))).alias("as_of")
+    return changes.groupBy("m").agg(*[F.sum(c).alias(c) for c in _TOTALS]).select(as_of, *_TOTALS)
 
-def month_end_aging_totals(t: Tables, p: Params, first: dt.date, last: dt.date) -> DataFrame:
+
+def month_end_aging_totals(source: Tables | DataFrame, p: Params, first: dt.date, last: dt.date) -> DataFrame:
     """Aging report totals at every month end from ``first`` to ``last``.
 
     Columns: as_of, documents (report rows), overdue_total, upcoming_total,
     balance, unapplied_debit, net_balance, equal to summing the aging
     report run at each month end (company, currency and basis from ``p``;
-    only the document basis is supported).
+    only the document basis is supported).  ``source`` may also be the
+    :func:`month_end_total_changes` of a span that includes this one.
     """
-    ends = month_ends(first, last)
-    n = len(ends)
-    horizon = p.with_(as_of=dt.datetime.combine(ends[-1], dt.time()))
-    charges = charge_movements(t, horizon)
-    payments = payment_movements(t, horizon)
-    atoms = _atoms(charges, payments, first, n)
-
-    starts = atoms.select(*REPORT_KEY, F.col("start").alias("m"), *_MEASURES)
-    stops = atoms.where(F.col("end") < n).select(
-        *REPORT_KEY, F.col("end").alias("m"), *[(-F.col(c)).alias(c) for c in _MEASURES]
-    )
-    deltas = starts.unionByName(stops).groupBy(*REPORT_KEY, "m").agg(*[F.sum(c).alias(c) for c in _MEASURES])
-
-    group = Window.partitionBy(*REPORT_KEY).orderBy("m")
-    upto = group.rowsBetween(Window.unboundedPreceding, 0)
-    state = deltas.select(*REPORT_KEY, "m", *[F.sum(c).over(upto).alias(c) for c in _MEASURES])
-    net = F.col("amount") + F.col("paid") + F.col("debit")
-    included = (F.col("present") > 0) & (F.col("nonnull") > 0) & (net != 0)
-    zero = F.lit(0).cast(AMOUNT)
-
-    def contrib(value):
-        return F.when(included, value).otherwise(zero)
-
-    contributions = state.select(
-        *REPORT_KEY,
-        "m",
-        F.when(included, F.lit(1)).otherwise(F.lit(0)).alias("documents"),
-        contrib(F.col("overdue")).alias("overdue_total"),
-        contrib(F.col("upcoming")).alias("upcoming_total"),
-        contrib(F.col("amount") + F.col("paid")).alias("balance"),
-        contrib(F.col("debit")).alias("unapplied_debit"),
-        contrib(net).alias("net_balance"),
-    )
-    totals = ["documents", "overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"]
-    changes = contributions.select(
-        "m", *[(F.col(c) - F.coalesce(F.lag(c).over(group), F.lit(0))).alias(c) for c in totals]
-    )
-    per_month = changes.groupBy("m").agg(*[F.sum(c).alias(c) for c in totals])
-
-    spark = t.charges.sparkSession
-    calendar = spark.createDataFrame([(i, d) for i, d in enumerate(ends)], "m int, as_of date")
-    series = calendar.join(F.broadcast(per_month), "m", "left")
-    running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    return series.select(
-        "as_of",
-        F.sum(F.coalesce("documents", F.lit(0))).over(running).cast("bigint").alias("documents"),
-        *[F.sum(F.coalesce(c, zero)).over(running).cast(AMOUNT).alias(c) for c in totals[1:]],
-    )
+    changes = source if isinstance(source, DataFrame) else month_end_total_changes(source, p, first, last)
+    calendar = changes.sparkSession.createDataFrame([(d,) for d in month_ends(first, last)], "as_of date")
+    upto = calendar.join(F.broadcast(changes.withColumnRenamed("as_of", "_changed")), F.col("_changed") <= F.col("as_of"), "left")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint" if c == "documents" else AMOUNT).alias(c) for c in _TOTALS]
+    return upto.groupBy("as_of").agg(*sums)
 
 
 def charged_in_window(t: Tables, p: Params, first: dt.date, last: dt.date, days: int = 90) -> DataFrame:
@@ -272,7 +223,8 @@ def write_monthly_snapshots(
     """Store month-end totals as one ``as_of=<date>`` folder per cutoff and return them.
 
     A cutoff is complete once its folder is marked so.  Only missing ones are
-    computed, a year at a time, so that a stop keeps the years before it.
+    computed: the changes of all in one pass over the tables, and from these the
+    totals, a year at a time, so that a stop keeps the years before it.
     """
     spark = t.charges.sparkSession
 
@@ -281,12 +233,15 @@ def write_monthly_snapshots(
 
     ends = month_ends(first, last)
     missing = [d for d in ends if not exists(spark, f"{folder(d)}/_SUCCESS")]
+    changes = month_end_total_changes(t, p, missing[0], missing[-1]).persist() if missing else None
     for year in sorted({d.year for d in missing}):
         own = [d for d in missing if d.year == year]
-        totals = month_end_aging_totals(t, p, own[0], own[-1]).persist()
+        totals = month_end_aging_totals(changes, p, own[0], own[-1]).persist()
         for day in own:
             totals.where(F.col("as_of") == F.lit(day)).drop("as_of").coalesce(1).write.mode("overwrite").parquet(folder(day))
         totals.unpersist()
+    if missing:
+        changes.unpersist()
     stored = spark.read.option("basePath", root).parquet(*map(folder, ends))
     return stored.select(
         F.col("as_of").cast("date"), "documents", "overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"

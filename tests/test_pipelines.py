@@ -186,6 +186,15 @@ def test_monthly_snapshots_go_on_after_a_stop(spark, data_root, monkeypatch):
     assert rows_of(stored) == rows_of(whole.select(stored.columns))
 
 
+def test_missing_snapshots_of_all_years_take_one_pass(spark, data_root, monkeypatch):
+    t = load_tables(spark, f"{data_root}/sf0.001")
+    movements, passes = snapshots.charge_movements, []
+    monkeypatch.setattr(snapshots, "charge_movements", lambda *args: passes.append(args) or movements(*args))
+    root = scratch_path(spark, "test-one-pass", uuid.uuid4().hex)
+    assert snapshots.write_monthly_snapshots(t, BASE, root, dt.date(2022, 12, 1), dt.date(2024, 1, 31)).count() == 14
+    assert len(passes) == 1
+
+
 def test_a_rerun_replaces_the_written_report(spark, tmp_path):
     root, day = str(tmp_path), dt.datetime(2024, 6, 30)
     rows = spark.createDataFrame([(100, 1, "a"), (100, 2, "b"), (200, 3, "c")], "company_id long, supplier_id long, label string")
