@@ -30,3 +30,9 @@ def test_filters_reach_the_scan(t):
 def test_journals_are_read_only_when_needed(t):
     assert "journal_date" not in plan_text(aging_report(t, Params()))
     assert "journal_date" in plan_text(aging_report(t, Params(date_basis=DateBasis.JOURNAL)))
+
+
+def test_month_end_totals_do_not_shuffle_labels_to_add_up_groups(spark, data_root):
+    plan = catalog.dpo_monthly(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("supplier_name" in line for line in windows)
