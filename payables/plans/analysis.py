@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from payables.functions.dates import ts_lit
 from payables.functions.money import AMOUNT, nz
+from payables.functions.storage import WorkingTables
 from payables.functions.windows import descending_rank, running_total
 
 TOTALS = ["overdue_total", "upcoming_total", "balance", "unapplied_debit", "net_balance"]
@@ -86,8 +87,12 @@ def top_overdue_suppliers(summary: DataFrame, n: int = 20) -> DataFrame:
 
 
 def supplier_overdue_rank(summary: DataFrame) -> DataFrame:
-    """Every supplier's rank by overdue money and its cumulative share of the total."""
-    ranked = descending_rank(summary.select("supplier_id", "overdue_total"), "overdue_total", "overdue_rank", "_cum")
+    """Every supplier's rank by overdue money and its cumulative share of the total.
+
+    The summary is written once, as ranking looks at it several times.
+    """
+    summary = WorkingTables(summary.sparkSession, "overdue-rank").save(summary.select("supplier_id", "overdue_total"), "summary")
+    ranked = descending_rank(summary, "overdue_total", "overdue_rank", "_cum")
     total = summary.agg(F.sum("overdue_total").alias("_total")).withColumn("_one", F.lit(1))
     out = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     share = F.when(F.col("_total") == 0, None).otherwise(F.col("_cum").cast("double") / F.col("_total").cast("double"))

@@ -36,3 +36,8 @@ def test_month_end_totals_do_not_shuffle_labels_to_add_up_groups(spark, data_roo
     plan = catalog.dpo_monthly(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and not any("supplier_name" in line for line in windows)
+
+
+def test_ranking_reads_the_written_summary(spark, data_root):
+    ranked = catalog.supplier_overdue_rank(spark, f"{data_root}/sf0.001")
+    assert ranked.inputFiles() and not any("sf0.001" in file for file in ranked.inputFiles())
