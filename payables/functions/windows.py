@@ -23,19 +23,26 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column], value: st
     ``bucket`` must never fall along ``order``, NULLs counting as lowest, and be
     equal for rows that tie: the month of a leading date, for example.
     """
+    return running_totals(df, keys, order, {value: out}, bucket)
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[Column], outs: dict[str, str], bucket: Column) -> DataFrame:
+    """Like :func:`running_total` for several values, each with the name of its sum, in the same shuffles."""
     rows = df.withColumn("_bucket", bucket)
     local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     before = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+    totals = rows.groupBy(*keys, "_bucket").agg(*[F.sum(value).alias(f"_total_{out}") for value, out in outs.items()])
     offsets = totals.select(
-        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_bucket").alias("_of"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+        *[F.col(k).alias(f"_{k}") for k in keys],
+        F.col("_bucket").alias("_of"),
+        *[F.coalesce(F.sum(f"_total_{out}").over(before), F.lit(0)).alias(f"_offset_{out}") for out in outs.values()],
     )
     same = F.col("_bucket").eqNullSafe(F.col("_of"))
     for k in keys:
         same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-    joined = rows.withColumn("_local", F.sum(value).over(local)).join(offsets, same)
-    total = (F.col("_local") + F.col("_offset")).cast(df.schema[value].dataType)
-    return joined.select(*df.columns, total.alias(out))
+    joined = rows.select("*", *[F.sum(value).over(local).alias(f"_local_{out}") for value, out in outs.items()]).join(offsets, same)
+    sums = [(F.col(f"_local_{out}") + F.col(f"_offset_{out}")).cast(df.schema[value].dataType).alias(out) for value, out in outs.items()]
+    return joined.select(*df.columns, *sums)
 
 
 def descending_rank(df: DataFrame, value: str, rank_out: str, running_out: str) -> DataFrame:

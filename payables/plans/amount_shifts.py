@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payables.functions.money import AMOUNT
-from payables.functions.windows import running_total
+from payables.functions.storage import WorkingTables
+from payables.functions.windows import running_totals
 from payables.operators.movements import valued_installments
 from payables.sources.tables import Tables
 
@@ -38,9 +39,8 @@ def _sides(charges: DataFrame) -> DataFrame:
     )
     # Buckets of values, so that a supplier with very many charges spans many tasks.
     bucket = F.floor(F.log2(F.col("value").cast("double")) * 4)
-    for side in ("before", "after"):
-        counts = running_total(counts, ["supplier_id", "at"], [F.col("value")], side, f"{side}_so_far", bucket)
-    return counts
+    so_far = {side: f"{side}_so_far" for side in ("before", "after")}
+    return running_totals(counts, ["supplier_id", "at"], [F.col("value")], so_far, bucket)
 
 
 def _median(side: str) -> F.Column:
@@ -59,7 +59,8 @@ def supplier_amount_shifts(t: Tables, company_id: int) -> DataFrame:
     direction less than :data:`SIDE_MONTHS` months apart the strongest stays, or
     the first of equals.
     """
-    counts = _sides(charge_values(t, company_id))
+    # Written once, as the totals and the comparison both read the counts.
+    counts = WorkingTables(t.charges.sparkSession, "amount-shifts").save(_sides(charge_values(t, company_id)), "counts")
     totals = counts.groupBy("supplier_id", "at").agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"))
     totals = totals.where((F.col("n_before") >= LEAST_CHARGES) & (F.col("n_after") >= LEAST_CHARGES))
     higher = F.sum(F.col("after") * (2 * F.col("before_so_far") - F.col("before")))

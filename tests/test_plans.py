@@ -41,3 +41,8 @@ def test_month_end_totals_do_not_shuffle_labels_to_add_up_groups(spark, data_roo
 def test_ranking_reads_the_written_summary(spark, data_root):
     ranked = catalog.supplier_overdue_rank(spark, f"{data_root}/sf0.001")
     assert ranked.inputFiles() and not any("sf0.001" in file for file in ranked.inputFiles())
+
+
+def test_amount_shifts_read_the_written_counts(spark, data_root):
+    shifts = catalog.supplier_amount_shifts(spark, f"{data_root}/sf0.001")
+    assert shifts.inputFiles() and not any("sf0.001" in file for file in shifts.inputFiles())
