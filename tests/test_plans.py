@@ -46,3 +46,8 @@ def test_ranking_reads_the_written_summary(spark, data_root):
 def test_amount_shifts_read_the_written_counts(spark, data_root):
     shifts = catalog.supplier_amount_shifts(spark, f"{data_root}/sf0.001")
     assert shifts.inputFiles() and not any("sf0.001" in file for file in shifts.inputFiles())
+
+
+def test_late_payment_scores_read_the_written_features(spark, data_root):
+    scores = catalog.late_payment_risk(spark, f"{data_root}/sf0.001")
+    assert scores.inputFiles() and not any("sf0.001" in file for file in scores.inputFiles())
