@@ -51,14 +51,14 @@ def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     )
 
 
-def _run_matches(
+def _start_matches(
     headers: DataFrame, details: DataFrame, key: str, detail_id: str, summarise: Callable[[DataFrame], DataFrame], root: str, name: str
-) -> DataFrame:
-    """Match two streams until the input is consumed, and return ``summarise`` of the matches of each micro-batch.
+) -> Callable[[], DataFrame]:
+    """Start to match two streams; the returned function waits until the input is consumed.
 
-    Each detail row meets its header as soon as both have arrived, in either
-    order and however long it takes.  Details that arrive again are dropped by
-    ``detail_id``.
+    It returns ``summarise`` of the matches of each micro-batch.  Each detail row
+    meets its header as soon as both have arrived, in either order and however
+    long it takes.  Details that arrive again are dropped by ``detail_id``.
     """
     folder = os.path.join(root, name)
     arriving = headers.select(F.struct("*").alias("header")).unionByName(details.select(F.struct("*").alias("detail")), allowMissingColumns=True)
@@ -74,6 +74,8 @@ def _run_matches(
         def earlier(rows: DataFrame, table: str) -> DataFrame:
             return spark.read.schema(rows.schema).parquet(*[f"{folder}/{table}/batch={n}" for n in range(epoch_id)])
 
+        # Headers and details are taken from one reading of the files.
+        batch.persist()
         new_headers = save(batch.where("header IS NOT NULL").select("header.*"), "headers")
         new_details = batch.where("detail IS NOT NULL").select("detail.*").dropDuplicates([detail_id])
         if epoch_id:
@@ -83,7 +85,9 @@ def _run_matches(
             all_headers = new_headers.unionByName(earlier(new_headers, "headers"))
             matches = new_details.join(all_headers, key).unionByName(old_details.join(new_headers, key))
         else:
-            matches = save(new_details, "details").join(new_headers, key)
+            new_details = save(new_details, "details")
+            matches = new_details.join(new_headers, key)
+        batch.unpersist()
         save(summarise(matches), "changes")
 
     query = (
@@ -92,12 +96,16 @@ def _run_matches(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    spark = headers.sparkSession
-    none = spark.createDataFrame([], headers.schema).join(spark.createDataFrame([], details.schema), key)
-    changes = summarise(none)
-    stored = f"{folder}/changes"
-    return spark.read.schema(changes.schema).parquet(f"{stored}/batch=*") if exists(spark, stored) else changes
+
+    def finish() -> DataFrame:
+        query.awaitTermination()
+        spark = headers.sparkSession
+        none = spark.createDataFrame([], headers.schema).join(spark.createDataFrame([], details.schema), key)
+        changes = summarise(none)
+        stored = f"{folder}/changes"
+        return spark.read.schema(changes.schema).parquet(f"{stored}/batch=*") if exists(spark, stored) else changes
+
+    return finish
 
 
 def _run_aggregate(aggregate: DataFrame, keys: list[str], result: str, checkpoint: str) -> DataFrame:
@@ -125,12 +133,12 @@ def _valid() -> F.Column:
     return (F.col("applied") == 1) & (F.col("voided") == 0)
 
 
-def _run_paid_lines(
+def _start_paid_lines(
     spark: SparkSession, location: str, keep: F.Column, summarise: Callable[[DataFrame], DataFrame], root: str, name: str
-) -> DataFrame:
+) -> Callable[[], DataFrame]:
     headers = read_stream(spark, location, "payments").where(keep).select("payment_id", "supplier_id")
     lines = read_stream(spark, location, "payment_lines").select("line_id", "payment_id", "installment_id", "paid_local")
-    return _run_matches(headers, lines, "payment_id", "line_id", summarise, root, name)
+    return _start_matches(headers, lines, "payment_id", "line_id", summarise, root, name)
 
 
 def installment_paid(spark: SparkSession, location: str, root: str) -> DataFrame:
@@ -140,7 +148,7 @@ def installment_paid(spark: SparkSession, location: str, root: str) -> DataFrame
         named = lines.where(F.col("installment_id").isNotNull()).groupBy("installment_id")
         return named.agg(F.count(F.lit(1)).alias("lines"), F.sum(nz(F.col("paid_local"))).cast(AMOUNT).alias("paid_local_total"))
 
-    changes = _run_paid_lines(spark, location, _valid(), totals, root, "paid_lines")
+    changes = _start_paid_lines(spark, location, _valid(), totals, root, "paid_lines")()
     return changes.groupBy("installment_id").agg(
         F.sum("lines").alias("lines"), F.sum("paid_local_total").cast(AMOUNT).alias("paid_local_total")
     )
@@ -191,8 +199,9 @@ def supplier_open_balance(spark: SparkSession, location: str, root: str, company
     def paid(rows: DataFrame) -> DataFrame:
         return rows.groupBy("supplier_id").agg(total(F.col("paid_local")).alias("paid"))
 
-    sides = _run_matches(charges, installments, "charge_id", "installment_id", charged, root, "charged_installments").unionByName(
-        _run_paid_lines(spark, location, company & _valid(), paid, root, "company_paid_lines"), allowMissingColumns=True
-    )
+    # Both pairs of streams run at once: neither needs the other's results.
+    charges_done = _start_matches(charges, installments, "charge_id", "installment_id", charged, root, "charged_installments")
+    payments_done = _start_paid_lines(spark, location, company & _valid(), paid, root, "company_paid_lines")
+    sides = charges_done().unionByName(payments_done(), allowMissingColumns=True)
     out = sides.groupBy("supplier_id").agg(total(F.col("charged")).alias("charged"), total(F.col("paid")).alias("paid"))
     return out.select("supplier_id", "charged", "paid", (F.col("charged") - F.col("paid")).cast(AMOUNT).alias("open"))

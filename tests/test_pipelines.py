@@ -4,6 +4,7 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from payables.params import Params
 from payables.plans import analysis, catalog, reports, snapshots
@@ -132,6 +133,31 @@ def test_open_balances_of_suppliers_grow_with_streams_in_any_order(spark, tmp_pa
     assert balances() == want
 
 
+def test_both_sides_of_open_balances_stream_at_once(spark, data_root, tmp_path):
+    events = []
+
+    class Order(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            events.append("started")
+
+        def onQueryProgress(self, event):
+            pass
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            events.append("ended")
+
+    order = Order()
+    spark.streams.addListener(order)
+    try:
+        assert jobs.supplier_open_balance(spark, f"{data_root}/sf0.001", str(tmp_path)).count() > 0
+    finally:
+        spark.streams.removeListener(order)
+    assert events[:2] == ["started", "started"]
+
+
 def test_late_payments_change_the_count_of_their_day(spark, tmp_path):
     def arrive(payment_id, day):
         row = (payment_id, 100, 7, 6, 1, "P", payment_id, dt.datetime(2024, 1, day, 9), None, None, 1, 0)
