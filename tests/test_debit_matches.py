@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from payables.plans.debit_matches import best_match, debit_installment_matches
+from payables.plans.debit_matches import Installments, best_match, debit_installment_matches
 
 
 def all_matches(values, total):
@@ -24,6 +24,21 @@ def test_best_match_equals_a_search_over_all_combinations():
         assert best_match(np.array(values, np.int64), total) == all_matches(values, total), (values, total)
 
 
+def test_many_matches_are_searched_in_the_order_of_ids(monkeypatch):
+    monkeypatch.setattr(Installments, "LISTED", 2)
+    monkeypatch.setattr(Installments, "STEP", 3)
+    test_best_match_equals_a_search_over_all_combinations()
+
+
+def test_a_debit_without_match_looks_only_at_amounts_that_could_be_its_largest(monkeypatch):
+    searched = []
+    pairs = Installments._pairs
+    monkeypatch.setattr(Installments, "_pairs", lambda self, total: searched.append(total) or pairs(self, total))
+    amounts = Installments(np.array([*range(2, 4002, 2), 900_000], np.int64))
+    assert amounts.best_match(1_000_001) is None
+    assert len(searched) <= 2
+
+
 def test_debits_meet_the_installments_of_their_supplier(spark):
     rng = random.Random(6)
     balances = [(rng.choice([1, 1, 1, 2, None]), i, rng.randint(-20, 900) / 100) for i in range(1, 120)]
