@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+from payables.llm import near_paragraphs as module
 from payables.llm.near_paragraphs import near_paragraphs, similarity
 from payables.llm.repeated_passages import without_repeated_passages
 
@@ -55,6 +56,20 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert sum(got.get(n) == first for n, first in want.items()) >= 0.98 * len(want)
 
 
+def test_near_copies_in_crowded_bands_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(module, "PAIRED_GROUP", 1)
+    draw = random.Random(8)
+    # A made-up chain: each text is close to the next one only.
+    texts, words = [], made_up_words(draw, 100)
+    for at in range(150):
+        for place in (at * 7 % 50, at * 7 % 50 + 50):
+            words[place] = "".join(draw.choices("xyz", k=8))
+        texts.append(" ".join(words))
+    assert all(similarity(a, b) >= 0.8 for a, b in zip(texts, texts[1:]))
+    found = near_paragraphs(spark.createDataFrame(list(enumerate(texts)), SCHEMA), 51).collect()
+    assert {r.id: r.first_id for r in found} == dict.fromkeys(range(150), 0)
+
+
 def test_an_edited_paragraph_stays_in_the_first_document_alone(spark):
     draw = random.Random(4)
     paragraph = made_up_words(draw, 80)
