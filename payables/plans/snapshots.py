@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from payables.functions.dates import month_ends
 from payables.functions.money import AMOUNT, nz
-from payables.functions.storage import exists, names_in
+from payables.functions.storage import WorkingTables, exists, names_in
 from payables.operators.aging import REPORT_KEY
 from payables.operators.movements import LEDGER_COLUMNS, charge_movements, payment_movements
 from payables.params import Params
@@ -121,11 +121,18 @@ def _value_changes(prefix: str, start: F.Column, value: F.Column, nonnull: F.Col
     ]
 
 
+def _written_charges(t: Tables, p: Params, last: dt.date) -> DataFrame:
+    """What the month ends up to ``last`` need of each installment, worked out and written once."""
+    horizon = p.with_(as_of=dt.datetime.combine(month_ends(last, last)[-1], dt.time()))
+    rows = charge_movements(t, horizon).select(*_group_columns("c_"), "installment_id", "effective_date", "due_date", "amount")
+    return WorkingTables(t.charges.sparkSession, "month-ends").save(rows, "charges")
+
+
 def _group_changes(charges: DataFrame, payments: DataFrame, first: dt.date, n: int) -> DataFrame:
     """Changes of each report group's measures per month, from 0 to ``n - 1``."""
     entry = F.greatest(month_index(F.col("effective_date"), first, strict=False), F.lit(0))
     due = F.when(F.col("due_date").isNotNull(), month_index(F.col("due_date"), first, strict=True))
-    c = charges.select(*_group_columns("c_"), "installment_id", F.col("amount").alias("v"), entry.alias("m_c"), due.alias("m_due"))
+    c = charges.select("c_group_1", "c_group_2", "installment_id", F.col("amount").alias("v"), entry.alias("m_c"), due.alias("m_due"))
     lines = payments.select(*_group_columns("p_"), "installment_id", nz(F.col("amount")).alias("a"), entry.alias("m_p"))
     named = lines.where(F.col("installment_id").isNotNull()).join(c, "installment_id", "left")
     advances = lines.where(F.col("installment_id").isNull())
@@ -144,15 +151,16 @@ def _group_changes(charges: DataFrame, payments: DataFrame, first: dt.date, n: i
     return charged.unionByName(settled).where(F.col("m") < n).groupBy(*_GROUP, "m").agg(*[F.sum(c).alias(c) for c in _MEASURES])
 
 
-def month_end_total_changes(t: Tables, p: Params, first: dt.date, last: dt.date) -> DataFrame:
+def month_end_total_changes(t: Tables, p: Params, first: dt.date, last: dt.date, charges: DataFrame | None = None) -> DataFrame:
     """How the totals of the aging report change at each month end; the first has all from before.
 
     At most one row per month end, with ``as_of`` and the columns of
-    :func:`month_end_aging_totals`.
+    :func:`month_end_aging_totals`.  ``charges`` are those already written for ``last``.
     """
     ends = month_ends(first, last)
     horizon = p.with_(as_of=dt.datetime.combine(ends[-1], dt.time()))
-    deltas = _group_changes(charge_movements(t, horizon), payment_movements(t, horizon), first, len(ends))
+    charges = _written_charges(t, p, last) if charges is None else charges
+    deltas = _group_changes(charges, payment_movements(t, horizon), first, len(ends))
 
     group = Window.partitionBy(*_GROUP).orderBy("m")
     upto = group.rowsBetween(Window.unboundedPreceding, 0)
@@ -182,12 +190,11 @@ def month_end_aging_totals(source: Tables | DataFrame, p: Params, first: dt.date
     return upto.groupBy("as_of").agg(*sums)
 
 
-def charged_in_window(t: Tables, p: Params, first: dt.date, last: dt.date, days: int = 90) -> DataFrame:
-    """Per month end, the non-NULL charge amounts dated in the last ``days`` days up to it."""
+def charged_in_window(charges: DataFrame, first: dt.date, last: dt.date, days: int = 90) -> DataFrame:
+    """Per month end, the non-NULL amounts of ``charges`` dated in the last ``days`` days up to it."""
     ends = month_ends(first, last)
     n = len(ends)
-    horizon = p.with_(as_of=dt.datetime.combine(ends[-1], dt.time()))
-    rows = charge_movements(t, horizon).where(F.col("amount").isNotNull())
+    rows = charges.where(F.col("amount").isNotNull())
     shifted = F.col("effective_date") + F.expr(f"INTERVAL {days} DAYS")
     spans = rows.select(
         F.greatest(month_index(F.col("effective_date"), first, strict=False), F.lit(0)).alias("start"),
@@ -198,8 +205,7 @@ def charged_in_window(t: Tables, p: Params, first: dt.date, last: dt.date, days:
         spans.where(F.col("end") < n).select(F.col("end").alias("m"), (-F.col("amount")).alias("amount"))
     )
     per_month = deltas.groupBy("m").agg(F.sum("amount").alias("amount"))
-    spark = t.charges.sparkSession
-    calendar = spark.createDataFrame([(i, d) for i, d in enumerate(ends)], "m int, as_of date")
+    calendar = charges.sparkSession.createDataFrame([(i, d) for i, d in enumerate(ends)], "m int, as_of date")
     running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
     return calendar.join(F.broadcast(per_month), "m", "left").select(
         "as_of", F.sum(F.coalesce("amount", F.lit(0))).over(running).cast(AMOUNT).alias("charged_90d")
@@ -208,8 +214,10 @@ def charged_in_window(t: Tables, p: Params, first: dt.date, last: dt.date, days:
 
 def dpo_monthly(t: Tables, p: Params, first: dt.date, last: dt.date) -> DataFrame:
     """Days payable outstanding at each month end: open payables / last-90-day charges x 90."""
-    totals = month_end_aging_totals(t, p, first, last).select("as_of", F.col("net_balance").alias("open_payables"))
-    charged = charged_in_window(t, p, first, last, 90)
+    charges = _written_charges(t, p, last)
+    changes = month_end_total_changes(t, p, first, last, charges)
+    totals = month_end_aging_totals(changes, p, first, last).select("as_of", F.col("net_balance").alias("open_payables"))
+    charged = charged_in_window(charges, first, last, 90)
     out = totals.join(charged, "as_of")
     dpo = F.when(F.col("charged_90d") == 0, None).otherwise(
         F.col("open_payables").cast("double") / F.col("charged_90d").cast("double") * 90.0

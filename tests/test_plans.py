@@ -39,6 +39,11 @@ def test_month_end_totals_do_not_shuffle_labels_to_add_up_groups(spark, data_roo
     assert windows and not any("supplier_name" in line for line in windows)
 
 
+def test_payable_days_read_the_written_charges(spark, data_root):
+    files = catalog.dpo_monthly(spark, f"{data_root}/sf0.001").inputFiles()
+    assert any("payments" in file for file in files) and not any("installments.parquet" in file for file in files)
+
+
 def test_ranking_reads_the_written_summary(spark, data_root):
     ranked = catalog.supplier_overdue_rank(spark, f"{data_root}/sf0.001")
     assert ranked.inputFiles() and not any("sf0.001" in file for file in ranked.inputFiles())
