@@ -103,22 +103,25 @@ REFERENCES = [
 def orphan_rows(t: Tables) -> DataFrame:
     """(table_name, row_id, reason) for every row naming a parent that does not exist.
 
-    NULL references are not orphans.  Each check is an anti-join; parents
-    that are fixed-size reference tables are broadcast.
+    NULL references are not orphans.  Parents that are fixed-size reference
+    tables are broadcast.  The others are dealt over a given number of
+    partitions: ids take so little room on disk that Spark would otherwise
+    merge many millions of them into one task.  An outer join keeps that
+    number; an anti-join would be moved before the rows are dealt.
     """
     frames = t.as_dict()
+    partitions = int(t.charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = []
     for table, column, parent, parent_key, reason in REFERENCES:
         child = frames[table].where(F.col(column).isNotNull())
-        keys = frames[parent].select(F.col(parent_key).alias(column)).distinct()
+        child = child.select(F.col(key_column(table)).alias("row_id"), column)
+        keys = frames[parent].select(F.col(parent_key).alias(column), F.lit(True).alias("exists"))
         if parent in ("doc_types", "companies"):
             keys = F.broadcast(keys)
-        missing = child.join(keys, column, "left_anti")
-        parts.append(
-            missing.select(
-                F.lit(table).alias("table_name"), F.col(key_column(table)).alias("row_id"), F.lit(reason).alias("reason")
-            )
-        )
+        else:
+            child = child.repartition(partitions, column)
+        missing = child.join(keys, column, "left").where(F.col("exists").isNull())
+        parts.append(missing.select(F.lit(table).alias("table_name"), "row_id", F.lit(reason).alias("reason")))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -5,7 +5,8 @@ import pytest
 from payables.params import DateBasis, Params
 from payables.plans import catalog
 from payables.plans.reports import aging_report
-from payables.sources.tables import load_tables
+from payables.sources import ingest
+from payables.sources.tables import REFERENCE_TABLES, load_tables
 
 
 def plan_text(df) -> str:
@@ -57,3 +58,8 @@ def test_amount_shifts_read_the_written_counts(spark, data_root):
 def test_late_payment_scores_read_the_written_features(spark, data_root):
     scores = catalog.late_payment_risk(spark, f"{data_root}/sf0.001")
     assert scores.inputFiles() and not any("sf0.001" in file for file in scores.inputFiles())
+
+
+def test_orphans_are_looked_up_in_a_given_number_of_partitions(t):
+    plan = plan_text(ingest.orphan_rows(t))
+    assert plan.count("REPARTITION_BY_NUM") == sum(r[2] not in REFERENCE_TABLES for r in ingest.REFERENCES)
