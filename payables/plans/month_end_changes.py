@@ -44,7 +44,9 @@ def aging_roll_rates(t: Tables, p: Params, first: dt.date, last: dt.date) -> Dat
     at_entry = F.struct(F.col("entry").alias("start"), nothing.alias("paid"))
     at_payment = F.struct(F.greatest("entry", "month").alias("start"), nz(F.col("paid")).alias("paid"))
     key = ["company_id", "installment_id"]
-    steps = installments.join(monthly, key, "left").select(*key, "amount", "due_date", "entry", F.inline(F.array(at_entry, at_payment)))
+    # A number is given so that Spark doesn't merge partitions that are small on disk: each task sorts and sums its own several times.
+    parts = int(t.charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = installments.repartition(parts, *key).join(monthly, key, "left").select(*key, "amount", "due_date", "entry", F.inline(F.array(at_entry, at_payment)))
     steps = steps.groupBy(*key, "amount", "due_date", "entry", "start").agg(F.sum("paid").alias("paid"))
     order = Window.partitionBy(*key).orderBy("start")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)

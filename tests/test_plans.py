@@ -63,3 +63,7 @@ def test_late_payment_scores_read_the_written_features(spark, data_root):
 def test_orphans_are_looked_up_in_a_given_number_of_partitions(t):
     plan = plan_text(ingest.orphan_rows(t))
     assert plan.count("REPARTITION_BY_NUM") == sum(r[2] not in REFERENCE_TABLES for r in ingest.REFERENCES)
+
+
+def test_roll_rates_follow_installments_in_a_given_number_of_partitions(spark, data_root):
+    assert "REPARTITION_BY_NUM" in plan_text(catalog.aging_roll_rates(spark, f"{data_root}/sf0.001"))
